@@ -18,7 +18,8 @@ _ISO = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T](\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
 _DAY_FIRST_NUMERIC = r"^(\d{1,2})([/.-])(\d{1,2})\2(\d{4})$"
 _DAY_FIRST_MONTH_NAME = r"^(\d{1,2})([ -])([A-Za-z]{3})\2(\d{4})$"
 
-_MONTH_NUMBER = F.create_map(*[x for i, m in enumerate(MONTHS, 1) for x in (F.lit(m), F.lit(str(i)))])
+def _month_number() -> Column:
+    return F.create_map(*[x for i, m in enumerate(MONTHS, 1) for x in (F.lit(m), F.lit(str(i)))])
 
 
 def parse_stripped_date(t: Column) -> Column:
@@ -30,7 +31,7 @@ def parse_stripped_date(t: Column) -> Column:
     a bare year from reaching the cast.
     """
     numeric = F.regexp_replace(t, _DAY_FIRST_NUMERIC, "$4-$3-$1")
-    month = F.try_element_at(_MONTH_NUMBER, F.lower(F.regexp_extract(t, _DAY_FIRST_MONTH_NAME, 3)))
+    month = F.try_element_at(_month_number(), F.lower(F.regexp_extract(t, _DAY_FIRST_MONTH_NAME, 3)))
     named = F.concat(F.regexp_extract(t, _DAY_FIRST_MONTH_NAME, 4), F.lit("-"), month, F.lit("-"),
                      F.regexp_extract(t, _DAY_FIRST_MONTH_NAME, 1))
     text = (F.when(t.rlike(_ISO), t)

@@ -21,6 +21,7 @@ from tripscope.operators import (
     sheets,
 )
 from tripscope.plans.diagnostics import UPLOAD, TravelDiagnostics
+from tripscope.sources import sinks
 from tripscope.sources.tables import TravelTables
 
 
@@ -336,3 +337,21 @@ def relevant_sections(spark: SparkSession, root: str) -> DataFrame:
 def answer_questions(spark: SparkSession, root: str) -> DataFrame:
     return diagnostics(spark, root).answers
 
+
+
+# ---------------------------------------------------------------- sinks
+
+def write_json_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Writes every traveler's JSON report and reads the documents back."""
+    path = sinks.output_dir(spark, "json_reports")
+    sinks.write_json_reports(diagnostics(spark, root).json_reports, path)
+    return spark.read.json(path).select("meta.*", "airline_analysis.top_airline",
+                                        "loyalty_leakage.missing_credit_pct")
+
+
+def write_markdown_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Writes every traveler's Markdown report and reads the documents back."""
+    path = sinks.output_dir(spark, "markdown_reports")
+    sinks.write_markdown_reports(diagnostics(spark, root).markdown_reports, path)
+    return sinks.read_markdown_reports(spark, path).select(
+        "traveler_id", F.length("markdown").alias("chars"), "markdown")
