@@ -70,7 +70,7 @@ class TravelDiagnostics:
     @cached_property
     def population(self) -> DataFrame:
         """Keys with at least one loaded travel row."""
-        return self._stage(self.coerced.select(*self.keys).distinct())
+        return self.coerced.select(*self.keys).distinct()
 
     @cached_property
     def travel_sheets(self) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,12 +36,17 @@ def freeze(df: DataFrame) -> DataFrame:
 def stage(df: DataFrame) -> DataFrame:
     """Cut the plan at a shared intermediate.
 
-    With a checkpoint folder the rows are written there (reliable: a lost
-    executor does not lose them); otherwise they are persisted in memory and
-    on local disk, recomputed from lineage if an executor goes away. Either
-    way later plans see one leaf instead of re-deriving the subplan for every
-    branch that reads it.
+    With a checkpoint folder the rows are written there once as Parquet and
+    read back (reliable: a lost executor does not lose them, and the scan
+    carries size statistics for join planning); otherwise they are persisted
+    in memory and on local disk and recomputed from lineage if an executor
+    goes away. Either way later plans see one leaf instead of re-deriving the
+    subplan for every branch that reads it.
     """
-    if checkpoint_dir(df.sparkSession) is not None:
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = df.sparkSession
+    shared = checkpoint_dir(spark)
+    if shared is None:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = f"{shared.rstrip('/')}/tripscope-stage/{uuid.uuid4().hex}"
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
