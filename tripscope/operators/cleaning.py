@@ -120,3 +120,15 @@ def cleaning_audit(coerced: DataFrame, kept: DataFrame, groups: DataFrame,
         .cast("long").alias("duplicates_removed"),
         F.coalesce("clean_rows", F.lit(0)).cast("long").alias("clean_rows"),
     )
+
+
+# Reference SQL (DuckDB): every distinct raw code with its normal form.
+NORMALIZE_CODES_SQL = r"""
+WITH raw AS (
+  SELECT origin AS raw FROM flights UNION SELECT destination FROM flights
+  UNION SELECT pnr FROM flights UNION SELECT pnr FROM credits)
+SELECT raw, CASE WHEN raw IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None') THEN NULL
+                 ELSE nullif(upper(regexp_replace(raw,
+                   '^[\s\x{a0}\x{85}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}\x{0b}]+|[\s\x{a0}\x{85}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}\x{0b}]+$',
+                   '', 'g')), '') END AS code
+FROM raw WHERE raw IS NOT NULL"""

@@ -106,3 +106,16 @@ def validate_required(sheets: DataFrame) -> DataFrame:
             .withColumn("detected", F.coalesce("detected", F.array().cast("array<string>")))
             .withColumn("missing", F.array_sort(F.array_except(required, F.col("detected"))))
             .withColumn("ok", F.size("missing") == 0))
+
+
+# Reference SQL (DuckDB): every header cell and its normalised name.
+NORMALIZE_HEADERS_SQL = r"""
+SELECT upload_id, sheet_idx, CAST(i - 1 AS INTEGER) AS col_idx, headers[i] AS header,
+  regexp_replace(regexp_replace(regexp_replace(lower(
+    regexp_replace(regexp_replace(regexp_replace(
+      regexp_replace(headers[i], '^[\s\x{a0}\x{3000}\x{2000}-\x{200a}]+|[\s\x{a0}\x{3000}\x{2000}-\x{200a}]+$', '', 'g'),
+      '\([^)]*\)', '', 'g'),
+      '([a-z0-9])([A-Z])', '\1_\2', 'g'),
+      '([A-Z]+)([A-Z][a-z])', '\1_\2', 'g')),
+    '[^a-z0-9]+', '_', 'g'), '^_+', '', 'g'), '_+$', '', 'g') AS normalized
+FROM upload_sheets, range(1, len(headers) + 1) AS r(i)"""

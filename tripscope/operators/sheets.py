@@ -98,3 +98,66 @@ def load_travel_files(uploads: DataFrame, sheets: DataFrame, credits: DataFrame)
         travel_idx.cast("int").alias("travel_sheet_idx"),
         loyalty_idx.cast("int").alias("loyalty_sheet_idx"),
     )
+
+
+# Reference SQL (DuckDB; tables as views under their names): the per-upload
+# load status and the resolved workbook sheets, stated independently.
+SHEET_CHOICE_SQL = """
+sheet_ranks AS (
+  SELECT s.upload_id, s.sheet_idx,
+         list_position(['travel_data', 'travel data', 'travel'], lower(s.sheet_name)) AS t_exact,
+         contains(lower(s.sheet_name), 'travel') AS t_any,
+         list_position(['loyalty_data', 'loyalty data', 'loyalty', 'miles'], lower(s.sheet_name)) AS l_exact,
+         contains(lower(s.sheet_name), 'loyalty') OR contains(lower(s.sheet_name), 'miles') AS l_any
+  FROM upload_sheets s
+),
+travel_pick AS (
+  SELECT upload_id, sheet_idx AS travel_sheet_idx FROM (
+    SELECT *, row_number() OVER (PARTITION BY upload_id ORDER BY
+      CASE WHEN coalesce(t_exact, 0) > 0 THEN 1 ELSE 2 END, coalesce(t_exact, 0), sheet_idx) AS rn
+    FROM sheet_ranks WHERE coalesce(t_exact, 0) > 0 OR t_any) WHERE rn = 1
+),
+loyalty_pick AS (
+  SELECT upload_id, sheet_idx AS loyalty_idx FROM (
+    SELECT *, row_number() OVER (PARTITION BY upload_id ORDER BY
+      CASE WHEN coalesce(l_exact, 0) > 0 THEN 1 ELSE 2 END, coalesce(l_exact, 0), sheet_idx) AS rn
+    FROM sheet_ranks WHERE coalesce(l_exact, 0) > 0 OR l_any) WHERE rn = 1
+),
+files AS (
+  SELECT u.upload_id, u.traveler_id,
+         CASE WHEN contains(u.source_file, '.') THEN regexp_extract(u.source_file, '\\.([^.]*)$', 1)
+              ELSE '' END AS file_format,
+         EXISTS (SELECT 1 FROM upload_sheets s WHERE s.upload_id = u.upload_id) AS has_sheets
+  FROM uploads u
+),
+books AS (
+  SELECT f.upload_id, t.travel_sheet_idx,
+         CASE WHEN t.travel_sheet_idx IS NOT NULL AND l.loyalty_idx <> t.travel_sheet_idx
+                   AND EXISTS (SELECT 1 FROM credits c WHERE c.upload_id = f.upload_id
+                               AND c.sheet_idx = l.loyalty_idx)
+              THEN l.loyalty_idx END AS loyalty_sheet_idx
+  FROM files f LEFT JOIN travel_pick t USING (upload_id) LEFT JOIN loyalty_pick l USING (upload_id)
+  WHERE f.has_sheets AND f.file_format IN ('xlsx', 'xls')
+),
+status AS (
+  SELECT f.upload_id, f.traveler_id, f.file_format,
+         CASE WHEN f.file_format NOT IN ('csv', 'xlsx', 'xls') THEN 'unsupported_format'
+              WHEN NOT f.has_sheets THEN 'unreadable'
+              WHEN f.file_format IN ('xlsx', 'xls') AND b.travel_sheet_idx IS NULL THEN 'no_travel_sheet'
+              ELSE 'ok' END AS status,
+         b.loyalty_sheet_idx, b.travel_sheet_idx
+  FROM files f LEFT JOIN books b USING (upload_id)
+)"""
+
+LOAD_TRAVEL_FILES_SQL = f"""
+WITH {SHEET_CHOICE_SQL}
+SELECT upload_id, traveler_id, file_format, status,
+       status = 'ok' AND loyalty_sheet_idx IS NOT NULL AS has_loyalty
+FROM status"""
+
+RESOLVE_SHEETS_SQL = f"""
+WITH {SHEET_CHOICE_SQL}
+SELECT b.upload_id, CAST(b.travel_sheet_idx AS INTEGER) AS travel_sheet_idx,
+       CAST(b.loyalty_sheet_idx AS INTEGER) AS loyalty_sheet_idx,
+       CASE WHEN b.travel_sheet_idx IS NULL THEN 'no_travel_sheet' ELSE 'ok' END AS status
+FROM books b JOIN files f USING (upload_id) WHERE f.file_format = 'xlsx'"""
