@@ -41,7 +41,10 @@ def parse_stripped_date(t: Column) -> Column:
 
 
 def parse_date_text(c: Column) -> Column:
-    """TIMESTAMP_NTZ from a raw date cell, or null when no layout fits."""
+    """TIMESTAMP_NTZ from a raw date cell, or null when no layout fits.
+
+    For wide tables prefer trimming once in a projection and calling
+    :func:`parse_stripped_date`, which tests the trimmed text several times."""
     return parse_stripped_date(strip_ws(c))
 
 

@@ -46,6 +46,16 @@ def normalize_code(c: Column) -> Column:
     return F.when(~is_null_token(c) & (code != F.lit("")), code)
 
 
+def with_codes(df, columns) -> "DataFrame":
+    """:func:`normalize_code` applied to ``columns`` of ``df``, trimming each
+    cell once in its own projection."""
+    staged = df.withColumns({f"_code_{c}": F.upper(strip_ws(F.col(c))) for c in columns})
+    return staged.withColumns({
+        c: F.when(~is_null_token(F.col(c)) & (F.col(f"_code_{c}") != F.lit("")), F.col(f"_code_{c}"))
+        for c in columns
+    }).drop(*[f"_code_{c}" for c in columns])
+
+
 def is_blank(c: Column) -> Column:
     """True for null, a null token or text that is empty after trimming."""
     return c.isNull() | is_null_token(c) | (strip_ws(c) == F.lit(""))

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripscope.functions import normalize_code, parse_date_text, standardize_airline
+from tripscope.functions import parse_date_text, standardize_airline
+from tripscope.functions.text import with_codes
 from tripscope.rules import TRAVEL_CELLS
 from tripscope.session import freeze
 
@@ -41,11 +42,8 @@ def route_label(origin, destination):
 def normalize_trips(groups: DataFrame, aliases: DataFrame | None,
                     keys: Sequence[str] = ("traveler_id",)) -> DataFrame:
     """Clean trips: canonical airline, normalised codes and the route label."""
-    coded = groups.withColumns({
-        "origin": normalize_code(F.col("origin")),
-        "destination": normalize_code(F.col("destination")),
-        "pnr": normalize_code(F.col("pnr")),
-    }).withColumn("route", route_label(F.col("origin"), F.col("destination")))
+    coded = with_codes(groups, ("origin", "destination", "pnr")).withColumn(
+        "route", route_label(F.col("origin"), F.col("destination")))
     named = standardize_airline(coded, "airline", aliases)
     return named.select(*keys, *TRIP_COLUMNS)
 
@@ -57,10 +55,7 @@ def normalize_loyalty(credits: DataFrame, status: DataFrame, aliases: DataFrame
               .select("upload_id", F.col("loyalty_sheet_idx").alias("sheet_idx")))
     rows = (credits.join(sheets, ["upload_id", "sheet_idx"], "left_semi")
             .dropDuplicates(["upload_id", "row_idx"]))
-    cleaned = rows.withColumns({
-        "pnr": normalize_code(F.col("pnr")),
-        "flight_date": parse_date_text(F.col("flight_date")),
-    })
+    cleaned = with_codes(rows, ("pnr",)).withColumn("flight_date", parse_date_text(F.col("flight_date")))
     return standardize_airline(cleaned, "airline", aliases).select(*LEDGER_COLUMNS)
 
 

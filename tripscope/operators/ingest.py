@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripscope.functions import is_blank, null_if_token, parse_date_text, strip_ws, title_case
+from tripscope.functions import is_blank, null_if_token, strip_ws, title_case
+from tripscope.functions.dates import parse_stripped_date
 from tripscope.rules import TRAVEL_CELLS
 
 INGEST_COLUMNS = ("upload_id", "row_idx", "traveler_id") + TRAVEL_CELLS
@@ -26,17 +27,24 @@ def loaded_rows(flights: DataFrame, status: DataFrame) -> DataFrame:
 
 def coerce_cells(rows: DataFrame) -> DataFrame:
     """Null tokens to null; airline stripped and title-cased; dates parsed;
-    amount read as a decimal number. Other cells are kept verbatim."""
+    amount read as a decimal number. Other cells are kept verbatim.
+
+    The trimmed texts are computed once in their own projection, so the
+    layout tests of the date parser reuse them instead of trimming again."""
     cells = {c: null_if_token(F.col(c)) for c in TRAVEL_CELLS}
-    amount_text = strip_ws(cells["amount"])
-    coerced = {
+    trimmed = rows.withColumns({
         **cells,
-        "airline": title_case(strip_ws(cells["airline"])),
-        "booking_date": parse_date_text(cells["booking_date"]),
-        "travel_date": parse_date_text(cells["travel_date"]),
-        "amount": F.when(amount_text.rlike(_DECIMAL), amount_text.cast("double")),
-    }
-    return rows.withColumns(coerced)
+        "_airline": strip_ws(cells["airline"]),
+        "_booking": strip_ws(cells["booking_date"]),
+        "_travel": strip_ws(cells["travel_date"]),
+        "_amount": strip_ws(cells["amount"]),
+    })
+    return trimmed.withColumns({
+        "airline": title_case(F.col("_airline")),
+        "booking_date": parse_stripped_date(F.col("_booking")),
+        "travel_date": parse_stripped_date(F.col("_travel")),
+        "amount": F.when(F.col("_amount").rlike(_DECIMAL), F.col("_amount").cast("double")),
+    }).drop("_airline", "_booking", "_travel", "_amount")
 
 
 def coerce_values(flights: DataFrame, status: DataFrame) -> DataFrame:

@@ -25,15 +25,25 @@ from tripscope.sources import sinks
 from tripscope.sources.tables import TravelTables
 
 
-def diagnostics(spark: SparkSession, root: str, keys=("traveler_id",)) -> TravelDiagnostics:
-    return TravelDiagnostics(TravelTables(spark, root), keys)
+def diagnostics(spark: SparkSession, root: str, keys=("traveler_id",), staged: bool = True
+                ) -> TravelDiagnostics:
+    """The diagnostics graph over the tables under ``root``.
+
+    ``staged`` materialises the shared intermediates (load status, cleaned
+    trips, ledger) once; jobs whose plan reads each of them only once or twice
+    skip that and run as a single plan."""
+    return TravelDiagnostics(TravelTables(spark, root), keys, staged=staged)
+
+
+def single(spark: SparkSession, root: str) -> TravelDiagnostics:
+    return diagnostics(spark, root, staged=False)
 
 
 # ---------------------------------------------------------------- loading and conformance
 
 def load_travel_files(spark: SparkSession, root: str) -> DataFrame:
     """Per-upload format, load status and ledger flag (the per-file error table)."""
-    return diagnostics(spark, root).status.select("upload_id", "traveler_id", "file_format", "status",
+    return single(spark, root).status.select("upload_id", "traveler_id", "file_format", "status",
                                                   "has_loyalty")
 
 
@@ -51,28 +61,28 @@ def map_headers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conform_schema(spark: SparkSession, root: str) -> DataFrame:
-    return headers.conform_schema(diagnostics(spark, root).loaded_sheets)
+    return headers.conform_schema(single(spark, root).loaded_sheets)
 
 
 def validate_required(spark: SparkSession, root: str) -> DataFrame:
-    return headers.validate_required(diagnostics(spark, root).travel_sheets)
+    return headers.validate_required(single(spark, root).travel_sheets)
 
 
 def coerce_values(spark: SparkSession, root: str) -> DataFrame:
-    return diagnostics(spark, root).coerced.select(
+    return single(spark, root).coerced.select(
         "upload_id", "row_idx", "airline", "booking_date", "travel_date", "amount")
 
 
 def drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.drop_incomplete(diagnostics(spark, root).coerced)
+    return ingest.drop_incomplete(single(spark, root).coerced)
 
 
 def ingest_uploads(spark: SparkSession, root: str) -> DataFrame:
-    return diagnostics(spark, root).ingested
+    return single(spark, root).ingested
 
 
 def ingest_manifest(spark: SparkSession, root: str) -> DataFrame:
-    d = diagnostics(spark, root)
+    d = single(spark, root)
     return ingest.ingest_manifest(d.status, d.ingested)
 
 
@@ -108,109 +118,109 @@ def standardize_airline_spellings(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- cleaning
 
 def dedup_trips(spark: SparkSession, root: str) -> DataFrame:
-    return diagnostics(spark, root).groups
+    return single(spark, root).groups
 
 
 def normalize_trips(spark: SparkSession, root: str) -> DataFrame:
-    return diagnostics(spark, root).trips
+    return single(spark, root).trips
 
 
 def normalize_loyalty(spark: SparkSession, root: str) -> DataFrame:
-    return diagnostics(spark, root).ledger
+    return single(spark, root).ledger
 
 
 def route_key(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.route_key(diagnostics(spark, root).trips)
+    return cleaning.route_key(single(spark, root).trips)
 
 
 def order_trips(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.order_trips(diagnostics(spark, root).trips)
+    return cleaning.order_trips(single(spark, root).trips)
 
 
 def cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
-    return diagnostics(spark, root).audit
+    return single(spark, root).audit
 
 
 # ---------------------------------------------------------------- airline
 
 def airline_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return diagnostics(spark, root).airlines
+    return single(spark, root).airlines
 
 
 def top_airline(spark: SparkSession, root: str) -> DataFrame:
-    return airline.top_airline(diagnostics(spark, root).airlines)
+    return airline.top_airline(single(spark, root).airlines)
 
 
 def airline_fragmentation(spark: SparkSession, root: str) -> DataFrame:
-    return airline.airline_fragmentation(diagnostics(spark, root).airlines)
+    return airline.airline_fragmentation(single(spark, root).airlines)
 
 
 def unique_airlines(spark: SparkSession, root: str) -> DataFrame:
-    return airline.unique_airlines(diagnostics(spark, root).airlines)
+    return airline.unique_airlines(single(spark, root).airlines)
 
 
 def airline_summary(spark: SparkSession, root: str) -> DataFrame:
-    return diagnostics(spark, root).airline_summary
+    return single(spark, root).airline_summary
 
 
 def fleet_airline_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return airline.fleet_airline_distribution(diagnostics(spark, root).trips)
+    return airline.fleet_airline_distribution(single(spark, root).trips)
 
 
 # ---------------------------------------------------------------- booking
 
 def booking_gap(spark: SparkSession, root: str) -> DataFrame:
-    return booking.booking_gap(diagnostics(spark, root).ingested)
+    return booking.booking_gap(single(spark, root).ingested)
 
 
 def booking_gap_stats(spark: SparkSession, root: str) -> DataFrame:
-    return booking.booking_gap_stats(diagnostics(spark, root).gap_metrics)
+    return booking.booking_gap_stats(single(spark, root).gap_metrics)
 
 
 def booking_timing_rates(spark: SparkSession, root: str) -> DataFrame:
-    return booking.booking_timing_rates(diagnostics(spark, root).gap_metrics)
+    return booking.booking_timing_rates(single(spark, root).gap_metrics)
 
 
 def booking_gap_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return booking.booking_gap_histogram(diagnostics(spark, root).gap_metrics)
+    return booking.booking_gap_histogram(single(spark, root).gap_metrics)
 
 
 def booking_summary(spark: SparkSession, root: str) -> DataFrame:
-    return diagnostics(spark, root).booking_summary.drop("gap_distribution")
+    return single(spark, root).booking_summary.drop("gap_distribution")
 
 
 def approx_booking_gap_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return booking.approx_booking_gap_quantiles(diagnostics(spark, root).trips)
+    return booking.approx_booking_gap_quantiles(single(spark, root).trips)
 
 
 # ---------------------------------------------------------------- routes
 
 def route_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return diagnostics(spark, root).routes
+    return single(spark, root).routes
 
 
 def top_routes(spark: SparkSession, root: str) -> DataFrame:
-    return diagnostics(spark, root).top_routes
+    return single(spark, root).top_routes
 
 
 def most_frequent_route(spark: SparkSession, root: str) -> DataFrame:
-    return routes.most_frequent_route(diagnostics(spark, root).routes)
+    return routes.most_frequent_route(single(spark, root).routes)
 
 
 def route_repetition(spark: SparkSession, root: str) -> DataFrame:
-    return routes.route_repetition(diagnostics(spark, root).routes)
+    return routes.route_repetition(single(spark, root).routes)
 
 
 def route_summary(spark: SparkSession, root: str) -> DataFrame:
-    return diagnostics(spark, root).route_summary
+    return single(spark, root).route_summary
 
 
 def travel_date_range(spark: SparkSession, root: str) -> DataFrame:
-    return diagnostics(spark, root).date_range
+    return single(spark, root).date_range
 
 
 def approx_distinct_routes(spark: SparkSession, root: str) -> DataFrame:
-    return routes.approx_distinct_routes(diagnostics(spark, root).trips)
+    return routes.approx_distinct_routes(single(spark, root).trips)
 
 
 # ---------------------------------------------------------------- loyalty
@@ -236,7 +246,7 @@ def loyalty_no_ledger_estimate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def miles_earned(spark: SparkSession, root: str) -> DataFrame:
-    return loyalty.miles_earned(diagnostics(spark, root).ledger)
+    return loyalty.miles_earned(single(spark, root).ledger)
 
 
 def loyalty_leakage(spark: SparkSession, root: str) -> DataFrame:
