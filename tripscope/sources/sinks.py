@@ -49,4 +49,4 @@ def write_markdown_reports(reports: DataFrame, path: str, keys: Sequence[str] =
 
 def read_markdown_reports(spark: SparkSession, path: str) -> DataFrame:
     """Documents written by :func:`write_markdown_reports`, one row per file."""
-    return spark.read.option("wholetext", "true").text(path).withColumnRenamed("value", "markdown")
+    return spark.read.text(path, wholetext=True).withColumnRenamed("value", "markdown")
