@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import tempfile
 from types import SimpleNamespace
 
 from pyspark.sql import SparkSession
@@ -55,12 +57,18 @@ def tables(spark: SparkSession, travel_rows, ledger_rows=None, traveler_id=1, qu
                for i, r in enumerate(travel_rows)]
     credits = [(upload, 1, i, traveler_id, p, None, None, m, None, T0)
                for i, (p, m) in enumerate(ledger_rows or [])]
-    return SimpleNamespace(
-        uploads=spark.createDataFrame(uploads, UPLOADS),
-        upload_sheets=spark.createDataFrame(sheets, SHEETS),
-        flights=spark.createDataFrame(flights, FLIGHTS),
-        credits=spark.createDataFrame(credits, CREDITS),
-        questions=spark.createDataFrame(
+    frames = {
+        "uploads": spark.createDataFrame(uploads, UPLOADS),
+        "upload_sheets": spark.createDataFrame(sheets, SHEETS),
+        "flights": spark.createDataFrame(flights, FLIGHTS),
+        "credits": spark.createDataFrame(credits, CREDITS),
+        "questions": spark.createDataFrame(
             [(i, traveler_id, q, T0) for i, q in enumerate(questions)], QUESTIONS),
-        carrier_aliases=spark.createDataFrame(list(aliases), ALIASES),
-    )
+        "carrier_aliases": spark.createDataFrame(list(aliases), ALIASES),
+    }
+    # Stored as Parquet and read back, as the service tables are: plans over
+    # in-memory rows would be folded on the driver by the optimizer.
+    folder = tempfile.mkdtemp(prefix="tripscope-fixture-")
+    for name, df in frames.items():
+        df.write.parquet(os.path.join(folder, name))
+    return SimpleNamespace(**{name: spark.read.parquet(os.path.join(folder, name)) for name in frames})

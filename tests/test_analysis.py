@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from fixtures import ten_flights, tables
 
+from tripscope.operators.booking import booking_gap
 from tripscope.plans.diagnostics import TravelDiagnostics
 
 
@@ -68,29 +71,31 @@ def test_pnr_matching(with_ledger):
 
 
 def test_insights_without_ledger(no_ledger):
-    rules = [r["rule"] for r in no_ledger.insight_rows.orderBy("id").collect()]
-    assert rules == ["consolidated", "top_route", "repeated_routes", "no_ledger", "filler"]
-    row = no_ledger.insight_rows.where("id = 1").collect()[0]
+    rows = sorted(no_ledger.insight_rows.collect(), key=lambda r: r["id"])
+    assert [r["rule"] for r in rows] == ["consolidated", "top_route", "repeated_routes", "no_ledger",
+                                         "filler"]
+    row = rows[0]
     assert all(row[f] for f in ("observation", "implication", "recommendation", "impact"))
 
 
 def test_ten_airlines_fragmented(spark):
     rows = [(f"Carrier {chr(65 + i)}", "DEL", "BOM", "2024-01-01", "2024-01-10", f"P{i}") for i in range(10)]
-    a = _row(TravelDiagnostics(tables(spark, rows)).airline_summary)
+    a = _row(TravelDiagnostics(tables(spark, rows), staged=False).airline_summary)
     assert a["is_fragmented"] and a["unique_airlines"] == 10 and a["distinct_flight_counts"] == 1
 
 
 def test_three_of_five_not_fragmented(spark):
     names = ["IndiGo"] * 3 + ["Vistara", "SpiceJet"]
     rows = [(n, "DEL", "BOM", "2024-01-01", f"2024-01-1{i}", f"P{i}") for i, n in enumerate(names)]
-    assert not _row(TravelDiagnostics(tables(spark, rows)).airline_summary)["is_fragmented"]
+    assert not _row(TravelDiagnostics(tables(spark, rows), staged=False).airline_summary)["is_fragmented"]
 
 
 def test_bucket_edges(spark):
     gaps = [3, 4, 7, 8, 9, 10, 14, 15, 30, 31]
-    rows = [("IndiGo", "DEL", "BOM", "2024-01-01", f"{(__import__('datetime').date(2024, 1, 1) + __import__('datetime').timedelta(days=g)).isoformat()}", f"P{g}")
+    start = dt.date(2024, 1, 1)
+    rows = [("IndiGo", "DEL", "BOM", start.isoformat(), (start + dt.timedelta(days=g)).isoformat(), f"P{g}")
             for g in gaps]
-    b = _row(TravelDiagnostics(tables(spark, rows)).booking_summary)
+    b = _row(TravelDiagnostics(tables(spark, rows), staged=False).booking_summary)
     assert [g["count"] for g in b["gap_distribution"]] == [1, 2, 4, 2, 1]
     assert (b["last_minute_count"], b["early_booking_count"]) == (1, 5)
 
@@ -98,8 +103,7 @@ def test_bucket_edges(spark):
 def test_times_of_day_and_negative_gaps(spark):
     rows = [("IndiGo", "DEL", "BOM", "2024-01-01 23:00", "2024-01-02 01:00", "A"),
             ("IndiGo", "DEL", "BOM", "2024-01-05 10:00", "2024-01-05", "B")]
-    d = TravelDiagnostics(tables(spark, rows))
-    from tripscope.operators.booking import booking_gap
+    d = TravelDiagnostics(tables(spark, rows), staged=False)
     gaps = sorted(r["booking_gap"] for r in booking_gap(d.ingested).collect())
     assert gaps == [-1, 0]
     assert _row(d.booking_summary)["total_bookings"] == 1
@@ -109,7 +113,7 @@ def test_repeats_before_spelling(spark):
     rows = [("6E", "DEL", "BOM", "2024-01-01", "2024-01-05", "A"),
             ("IndiGo", "DEL", "BOM", "2024-01-01", "2024-01-05", "A"),
             ("IndiGo", "DEL", "BOM", "2024-01-01", "2024-01-05", "A")]
-    d = TravelDiagnostics(tables(spark, rows))
+    d = TravelDiagnostics(tables(spark, rows), staged=False)
     assert d.trips.count() == 2
     assert _row(d.audit)["duplicates_removed"] == 1
 
