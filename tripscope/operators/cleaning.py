@@ -117,7 +117,7 @@ def cleaning_audit(coerced: DataFrame, kept: DataFrame, groups: DataFrame,
     )
 
 
-# Reference SQL (DuckDB): every distinct raw code with its normal form.
+# Independent DuckDB SQL, used by the tests: every distinct raw code with its normal form.
 NORMALIZE_CODES_SQL = r"""
 WITH raw AS (
   SELECT origin AS raw FROM flights UNION SELECT destination FROM flights

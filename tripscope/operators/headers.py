@@ -108,7 +108,7 @@ def validate_required(sheets: DataFrame) -> DataFrame:
             .withColumn("ok", F.size("missing") == 0))
 
 
-# Reference SQL (DuckDB): every header cell and its normalised name.
+# Independent DuckDB SQL, used by the tests: every header cell and its normalised name.
 NORMALIZE_HEADERS_SQL = r"""
 SELECT upload_id, sheet_idx, CAST(i - 1 AS INTEGER) AS col_idx, headers[i] AS header,
   regexp_replace(regexp_replace(regexp_replace(lower(

@@ -152,7 +152,7 @@ def answer_questions(questions: DataFrame, facts: DataFrame) -> DataFrame:
         F.coalesce(text, F.lit(NOT_AVAILABLE)).alias("answer"))
 
 
-# Reference SQL (DuckDB): the first matching intent of each question.
+# Independent DuckDB SQL, used by the tests: the first matching intent of each question.
 _SQL_WS = "[\\s\\x{a0}\\x{85}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}\\x{1c}-\\x{1f}\\x{0b}]"
 _SQL_Q = f"lower(regexp_replace(question, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g'))"
 CLASSIFY_QUESTIONS_SQL = (

@@ -100,7 +100,7 @@ def load_travel_files(uploads: DataFrame, sheets: DataFrame, credits: DataFrame)
     )
 
 
-# Reference SQL (DuckDB; tables as views under their names): the per-upload
+# Independent DuckDB SQL (tables as views under their names), used by the tests: the per-upload
 # load status and the resolved workbook sheets, stated independently.
 SHEET_CHOICE_SQL = """
 sheet_ranks AS (
