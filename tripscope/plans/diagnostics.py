@@ -223,7 +223,9 @@ class TravelDiagnostics:
 
     @cached_property
     def insight_lists(self) -> DataFrame:
-        return self.summary.select(*self.keys, "insights")
+        """The insight arrays, staged: filters on the exploded rows then stay
+        cheap to plan (constraint inference never walks the rule expressions)."""
+        return self._stage(self.summary.select(*self.keys, "insights"))
 
     @cached_property
     def insight_rows(self) -> DataFrame:
