@@ -13,8 +13,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.llm import (decontaminate, exact_dedup, language_id, quality, sentencepiece_codec, simhash,
-                           token_files)
+from tripscope.llm import (decontaminate, exact_dedup, html_text, language_id, quality, repeated_passages,
+                           sentencepiece_codec, simhash, token_files)
 from tripscope.llm.storage import new_folder
 
 END_OF_DOCUMENT = 2
@@ -78,3 +78,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which document of each group of equal texts stays."""
     return exact_dedup.exact_duplicates(table(spark, folder, "documents"))
+
+
+def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats earlier passages, and a digest of the rest."""
+    found = repeated_passages.remove_repeats(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(table(spark, folder, "pages"))
