@@ -23,8 +23,8 @@ def plain(rows, length):
     return gone
 
 
-@pytest.mark.parametrize("segment", [1 << 20, 700])
-def test_remove_repeats(spark, segment):
+@pytest.mark.parametrize("segment,crowd", [(1 << 20, 20_000), (700, 0)])
+def test_remove_repeats(spark, segment, crowd):
     rng = random.Random(9)
 
     def make(n):
@@ -42,7 +42,7 @@ def test_remove_repeats(spark, segment):
     rows = list(enumerate(texts))
     rng.shuffle(rows)
     docs = spark.createDataFrame([(i, t, "clash", 1) for i, t in rows], "doc_id long, text string, first string, body int")
-    got = {r.doc_id: r for r in repeated_passages.remove_repeats(docs.repartition(7), segment=segment).collect()}
+    got = {r.doc_id: r for r in repeated_passages.remove_repeats(docs.repartition(7), segment=segment, crowd=crowd).collect()}
     expected = plain(rows, 100)
     assert len(got) == len(texts)
     for doc, text in rows:

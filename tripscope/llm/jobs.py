@@ -13,8 +13,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.llm import (decontaminate, exact_dedup, html_text, language_id, quality, repeated_passages,
-                           sentencepiece_codec, simhash, token_files)
+from tripscope.llm import (decontaminate, exact_dedup, html_text, language_id, line_dedup, quality,
+                           repeated_passages, sentencepiece_codec, simhash, token_files)
 from tripscope.llm.storage import new_folder
 
 END_OF_DOCUMENT = 2
@@ -90,3 +90,8 @@ def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.extract_text(table(spark, folder, "pages"))
+
+
+def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that are like an earlier line of the corpus."""
+    return line_dedup.remove_similar_lines(table(spark, folder, "documents"))

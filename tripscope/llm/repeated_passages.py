@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripscope.llm.batches import whole_groups
 from tripscope.llm.storage import staged
 
 GRAM = 32
@@ -24,6 +25,8 @@ BASE = 0x9E3779B97F4A7C15
 BYTE_HASHES = np.random.default_rng(42).integers(1, 1 << 63, 256, dtype=np.uint64)
 POWERS = np.cumprod(np.r_[np.uint64(1), np.full(2 * SEGMENT, BASE, np.uint64)], dtype=np.uint64)
 INVERSES = np.cumprod(np.r_[np.uint64(1), np.full(2 * SEGMENT, pow(BASE, -1, 1 << 64), np.uint64)], dtype=np.uint64)
+#: An anchor with more different surroundings than this is compared string by string.
+CROWD = 20_000
 SPAN = "anchor long, content long, doc_id long, first long, last long"
 
 
@@ -84,7 +87,7 @@ def _settle(anchor: np.ndarray, content: np.ndarray, doc: np.ndarray, first: np.
     return again, unsure
 
 
-def find_spans(rows: DataFrame, length: int, segment: int) -> DataFrame:
+def find_spans(rows: DataFrame, length: int, segment: int, crowd: int) -> DataFrame:
     """``doc_id, first, last, settled`` for spans that occur again somewhere.
 
     Settled spans repeat an earlier one as a whole. The others share an anchor
@@ -107,44 +110,94 @@ def find_spans(rows: DataFrame, length: int, segment: int) -> DataFrame:
             spans = [np.concatenate(c) for c in zip(*parts, strict=True)]
             again, _ = _settle(*spans[:4])
             yield _table([c[~again] for c in spans], names)
-            # settled spans are spread over all tasks; -1 as last marks them
+            # settled runs are spread over all tasks; -1 as last marks them, and content holds their last start
             doc, first, last = (c[again] for c in spans[2:])
-            joined = np.r_[False, (doc[1:] == doc[:-1]) & (first[1:] == last[:-1] + 1)][:len(doc)]
-            starts = np.flatnonzero(~joined)
+            starts = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (first[1:] != last[:-1] + 1)][:len(doc)])
             ends = np.r_[starts[1:], len(doc)][:len(starts)] - 1
             yield _table([doc[starts] * 31 + first[starts], last[ends], doc[starts], first[starts], np.full(len(starts), -1)], names)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def settle(held: list[np.ndarray]) -> pa.RecordBatch:
-            anchor, content, doc, first, last = held
-            again, unsure = _settle(anchor, content, doc, first)
+        for table in whole_groups(batches):
+            anchor, content, doc, first, last = (c.to_numpy() for c in table.columns)
+            done = last < 0
+            again, unsure = np.ones(len(doc), bool), np.zeros(len(doc), bool)
+            again[~done], unsure[~done] = _settle(anchor[~done], content[~done], doc[~done], first[~done])
+            last = np.where(done, content, last)
+            _, group, many = np.unique(anchor, return_inverse=True, return_counts=True)
             chosen = again | unsure
-            return pa.record_batch([pa.array(doc[chosen]), pa.array(first[chosen]), pa.array(last[chosen]), pa.array(again[chosen])],
-                                   ["doc_id", "first", "last", "settled"])
+            yield pa.record_batch([pa.array(c[chosen]) for c in (doc, first, last, again, anchor, many[group] > crowd)],
+                                  ["doc_id", "first", "last", "settled", "anchor", "crowded"])
 
-        held = None
+    return (rows.mapInArrow(collect, SPAN).repartition("anchor").sortWithinPartitions("anchor")
+            .mapInArrow(compare, "doc_id long, first long, last long, settled boolean, anchor long, crowded boolean"))
+
+
+def _runs(doc: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Neighbouring string starts of a document as runs: ``doc, first, last``."""
+    order = np.lexsort((first, doc))
+    doc, first = doc[order], first[order]
+    starts = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (first[1:] > first[:-1] + 1)][:len(doc)])
+    ends = np.r_[starts[1:], len(doc)][:len(starts)] - 1
+    return doc[starts], first[starts], first[ends]
+
+
+def compare_strings(unsure: DataFrame, length: int, segment: int) -> DataFrame:
+    """``doc_id, first, last``: runs of strings within unsure spans that start earlier elsewhere.
+
+    ``unsure`` has ``doc_id, body`` and the spans of each document. A span's
+    bytes travel to its anchor's task and are compared there. Where an anchor is
+    crowded, each string travels alone, by its own hash, and a batch sends each
+    string once.
+    """
+    names = ["key", "doc_id", "first", "last", "body"]
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [c.to_numpy() for c in batch.columns]
-            done = columns[4] < 0
-            if done.any():
-                _, last, doc, first, _ = (c[done] for c in columns)
-                yield pa.record_batch([pa.array(doc), pa.array(first), pa.array(last), pa.array(np.ones(len(doc), bool))],
-                                      ["doc_id", "first", "last", "settled"])
-            columns = [c[~done] for c in columns]
-            held = columns if held is None else [np.r_[a, b] for a, b in zip(held, columns, strict=True)]
-            if len(held[0]):  # the last anchor may go on in the next batch
-                cut = int(np.searchsorted(held[0], held[0][-1]))
-                yield settle([c[:cut] for c in held])
-                held = [c[cut:] for c in held]
-        if held is not None and len(held[0]):
-            yield settle(held)
+            whole, single = [], []
+            for doc, text, spans in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
+                data = np.frombuffer(text.as_buffer(), np.uint8)
+                crowded = [(s["first"], s["last"]) for s in spans if s["crowded"]]
+                whole += [(s["anchor"], doc, s["first"], s["last"], data[s["first"]:s["last"] + length].tobytes())
+                          for s in spans if not s["crowded"]]
+                for start, piece in segments(data, length, segment) if crowded else ():
+                    own = [np.arange(a, b + 1) - start for a, b in crowded if start <= a < start + segment]
+                    if own:
+                        at = np.unique(np.concatenate(own))
+                        single.append((_hashes(_prefixes(piece), at, at + length).view(np.int64), np.full(len(at), doc), at + start))
+            if whole:
+                yield pa.record_batch([pa.array(c) for c in zip(*whole, strict=True)], names)
+            if single:
+                string, doc, first = (np.concatenate(c) for c in zip(*single, strict=True))
+                again, _ = _settle(string, string, doc, first)
+                a, b, c = _runs(doc[again], first[again])
+                rest = ~again
+                # runs that repeat within the batch have a null body and are spread over all tasks
+                for key, doc_id, low, high, body in ((a * 31 + b, a, b, c, None), (string[rest], doc[rest], first[rest], first[rest], b"")):
+                    yield pa.record_batch([*map(pa.array, (key, doc_id, low, high)), pa.array([body] * len(key), pa.binary())], names)
 
-    return (rows.mapInArrow(collect, SPAN).repartition("anchor").sortWithinPartitions("anchor")
-            .mapInArrow(compare, "doc_id long, first long, last long, settled boolean"))
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches):
+            key, doc, first, last = (c.to_numpy() for c in table.columns[:4])
+            bodies = table.column(4).to_pylist()
+            done = np.array([b is None for b in bodies])
+            strings = [key[i:i + 1].view(np.uint64) if b == b"" else
+                       _hashes(_prefixes(np.frombuffer(b, np.uint8)), np.arange(last[i] - first[i] + 1),
+                               np.arange(last[i] - first[i] + 1) + length) for i, b in enumerate(bodies) if b is not None]
+            runs = [c[done] for c in (doc, first, last)]
+            if strings:
+                many = [len(s) for s in strings]
+                at = np.concatenate([np.arange(a, b + 1) for a, b in zip(first[~done], last[~done], strict=True)])
+                string, owner = np.concatenate(strings), np.repeat(doc[~done], many)
+                again, _ = _settle(string, string, owner, at)
+                runs = [np.r_[a, b] for a, b in zip(runs, _runs(owner[again], at[again]), strict=True)]
+            yield pa.record_batch([pa.array(c) for c in runs], ["doc_id", "first", "last"])
+
+    return (unsure.mapInArrow(send, "key long, doc_id long, first long, last long, body binary").repartition("key")
+            .sortWithinPartitions("key").mapInArrow(compare, "doc_id long, first long, last long"))
 
 
 def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                   length: int = 100, segment: int = SEGMENT) -> DataFrame:
+                   length: int = 100, segment: int = SEGMENT, crowd: int = CROWD) -> DataFrame:
     """One row per document: ``doc_id, n_bytes, removed, kept``.
 
     A byte goes if a string of ``length`` bytes covers it that also starts
@@ -157,32 +210,18 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     without an id are judged as if all were one first document; rows that repeat
     an id are taken for one document and don't remove each other. Other columns
     are not read. Long texts are hashed ``segment`` bytes at a time, at most
-    2^20, which changes no result.
+    2^20, and anchors with more than ``crowd`` surroundings are compared string by
+    string; neither changes a result.
     """
     lowest = -(1 << 63)
     rows = documents.select(F.coalesce(F.col(id_column).cast("long"), F.lit(lowest)).alias("doc_id"),
                             F.encode(F.coalesce(F.col(text_column), F.lit("")), "UTF-8").alias("body"))
-    spans = staged(find_spans(rows, length, segment), "repeated-spans")
+    spans = staged(find_spans(rows, length, segment, crowd), "repeated-spans")
     settled = spans.where("settled").select("doc_id", "first", "last")
 
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc, text, unsure in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
-                data = np.frombuffer(text.as_buffer(), np.uint8)
-                ranges = np.array([(s["first"], s["last"]) for s in unsure])
-                for start, piece in segments(data, length, segment):
-                    own = ranges[(ranges[:, 0] >= start) & (ranges[:, 0] < start + segment)] - start
-                    if len(own):
-                        at = np.unique(np.concatenate([np.arange(a, b + 1) for a, b in own]))
-                        found = _hashes(_prefixes(piece), at, at + length)
-                        yield _table([found, np.full(len(at), doc), at + start], ["string", "doc_id", "first"])
-
-    unsure = spans.where("not settled").groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("unsure"))
-    compared = staged(rows.join(unsure, "doc_id").mapInArrow(strings, "string long, doc_id long, first long"), "strings")
-    place = F.struct("doc_id", "first")
-    earliest = compared.groupBy("string").agg(F.min(place).alias("place"), F.max(place).alias("latest")).where("place <> latest")
-    single = (compared.join(earliest.select("string", "place"), "string").where(place != F.col("place"))
-              .select("doc_id", "first", F.col("first").alias("last")))
+    unsure = spans.where("not settled").groupBy("doc_id").agg(
+        F.collect_list(F.struct("first", "last", "anchor", "crowded")).alias("unsure"))
+    single = staged(compare_strings(rows.join(unsure, "doc_id"), length, segment), "repeated-strings")
     runs = settled.union(single).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

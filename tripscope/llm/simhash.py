@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripscope.llm.batches import whole_groups
 from tripscope.llm.components import connected_components
 from tripscope.llm.storage import staged
 
@@ -107,26 +108,12 @@ def lowest_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarra
 
 def _link_cells(radius: int):
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-
-        def flush(table: pa.Table) -> pa.RecordBatch:
-            cell, node, marks = (table.column(i).to_numpy() for i in range(3))
+        for cells in whole_groups(batches):
+            cell, node, marks = (cells.column(i).to_numpy() for i in range(3))
             a, b = tree_links(cell, marks.view(np.uint64), radius)
             low = lowest_labels(node, a, b)
             linked = low != node
-            return pa.record_batch([pa.array(node[linked]), pa.array(low[linked])], ["a", "b"])
-
-        for batch in batches:  # a cell may go on in the next batch
-            if not batch.num_rows:
-                continue
-            cell = batch.column(0).to_numpy()
-            start = int(np.searchsorted(cell, cell[-1]))
-            if start or (held and held[-1].column(0)[-1].as_py() != cell[0]):
-                yield flush(pa.Table.from_batches([*held, batch.slice(0, start)]))
-                held = []
-            held.append(batch.slice(start))
-        if held:
-            yield flush(pa.Table.from_batches(held))
+            yield pa.record_batch([pa.array(node[linked]), pa.array(low[linked])], ["a", "b"])
     return link
 
 
