@@ -3,8 +3,6 @@ that read only the columns a job needs."""
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
 from tripscope.plans import jobs
@@ -26,7 +24,7 @@ def test_no_python_in_plan(spark, small, name):
 
 def test_population_scan_is_pruned(spark, small):
     plan = _plan(jobs.airline_summary(spark, small))
-    assert "ReadSchema: struct<upload_id:bigint,row_idx:bigint,traveler_id:bigint>" in plan
+    assert "ReadSchema: struct<upload_id:bigint,traveler_id:bigint>" in plan
     assert "loaded_at" not in plan
 
 
@@ -36,5 +34,6 @@ def test_top_routes_limit_before_shuffle(spark, small):
     assert "WindowGroupLimit" in _plan(df)
 
 
-def test_data_dir_layout(data_dir):
-    assert os.path.isdir(os.path.join(data_dir, "sf0.001"))
+def test_clean_trips_shuffle_their_cells_once(spark, small):
+    exchanges = [line for line in _plan(jobs.normalize_trips(spark, small)).splitlines() if "Exchange hashpartitioning" in line]
+    assert sum("passenger_name" in line for line in exchanges) == 1

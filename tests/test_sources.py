@@ -37,6 +37,15 @@ def test_csv_binds_by_header_name(spark):
                                                                               "2024-03-05")
 
 
+def test_csv_keeps_every_column(spark):
+    folder = _fresh()
+    with open(os.path.join(folder, "wide.csv"), "w", encoding="utf-8") as fh:
+        for row in (["x"] * 200 + ["Airline", "Origin"], ["1"] * 200 + ["IndiGo", "two\nlines"]):
+            fh.write(",".join(f'"{v}"' for v in row) + "\n\n")
+    rows = csv_files.scan_csv(spark, folder).collect()
+    assert [(r["row_idx"], r["airline"], r["origin"]) for r in rows] == [(0, "IndiGo", "two\nlines")]
+
+
 def test_workbook_round_trip(spark):
     folder = _fresh()
     # workbook content and sheet names are made up for the test
@@ -50,6 +59,7 @@ def test_workbook_round_trip(spark):
     ok = sorted((r["sheet_idx"], r["sheet_name"], r["headers"], r["data_rows"]) for r in got if not r["error"])
     assert ok == [(0, "Summary", ["Month", "Total"], 0), (1, "Travel_Data", ["Airline", "Origin"], 3)]
     assert [os.path.basename(r["source_file"]) for r in got if r["error"]] == ["broken.xlsx"]
+    assert workbooks.decode_workbook(workbooks.workbook_bytes([(None, [["a"]])]))[0][1] is None
     assert workbooks.decode_workbook(workbooks.workbook_bytes([("S", [["a\x0bb", "_x0041_"]])]))[0][2] == \
         ["a\x0bb", "_x0041_"]
 
@@ -61,6 +71,7 @@ def test_report_sinks(spark):
     lines = [json.loads(r["value"]) for r in spark.read.text(path).collect()]
     assert len(lines) == 1
     doc = lines[0]
+    assert doc["traveler_id"] is not None
     assert doc["meta"]["generated_at"] == "2026-01-01T00:00:00Z"
     assert doc["airline_analysis"]["top_airline"] == "IndiGo"
     assert "note" in doc["loyalty_leakage"] and doc["loyalty_leakage"]["missing_pnrs"] is None

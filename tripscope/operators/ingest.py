@@ -19,10 +19,15 @@ INGEST_COLUMNS = ("upload_id", "row_idx", "traveler_id") + TRAVEL_CELLS
 _DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
+def arrived_rows(flights: DataFrame, status: DataFrame) -> DataFrame:
+    """Raw rows of ``ok`` uploads, redelivered copies included."""
+    ok = status.where(F.col("status") == "ok").select("upload_id")
+    return flights.join(ok, "upload_id", "left_semi")
+
+
 def loaded_rows(flights: DataFrame, status: DataFrame) -> DataFrame:
     """Raw rows of ``ok`` uploads, one per ``(upload_id, row_idx)``."""
-    ok = status.where(F.col("status") == "ok").select("upload_id")
-    return flights.join(ok, "upload_id", "left_semi").dropDuplicates(["upload_id", "row_idx"])
+    return arrived_rows(flights, status).dropDuplicates(["upload_id", "row_idx"])
 
 
 def coerce_cells(rows: DataFrame) -> DataFrame:

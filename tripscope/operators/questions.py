@@ -90,36 +90,34 @@ def answer_text(intent: Column) -> Column:
     """Template answer for an intent; null where the metric it needs is null."""
     top = F.col("top_airline")
     share = F.col("top_airline_share_pct").cast("string")
+    def figures(pattern: str, *values: Column | str) -> Column:
+        return F.format_string(pattern, *[F.col(v) if isinstance(v, str) else v for v in values])
+
+    def number(name: str) -> Column:
+        return thousands(F.col(name))
+
+    def decimal(name: str) -> Column:
+        return F.col(name).cast("string")
+
+    verdict = F.when(F.col("is_fragmented"), F.lit("Fragmented")).otherwise(F.lit("Not fragmented"))
     answers = {
-        "top_airline": F.when(top.isNotNull(), F.format_string(
-            "Your top airline is %s, with %s%% of your flights.", top, share)),
-        "fragmentation": F.when(top.isNotNull(), F.when(F.col("is_fragmented"), F.format_string(
-            "Yes, your flying is fragmented: your top airline, %s, carries only %s%% of flights.",
-            top, share)).otherwise(F.format_string(
-                "No, your flying is consolidated: %s carries %s%% of flights.", top, share))),
-        "airline_count": F.format_string("You flew %s different airlines.",
-                                         thousands(F.col("unique_airlines"))),
-        "lead_time": F.when(F.col("avg_booking_gap_days").isNotNull(), F.format_string(
-            "On average you book %s days before travel.",
-            F.col("avg_booking_gap_days").cast("string"))),
-        "last_minute": F.format_string(
-            "%s%% of your bookings (%s) were made within 3 days of travel.",
-            F.col("last_minute_pct").cast("string"), thousands(F.col("last_minute_count"))),
-        "top_route": F.when(F.col("most_frequent_route").isNotNull(), F.format_string(
-            "Your most frequent route is %s, flown %s times.", F.col("most_frequent_route"),
-            thousands(F.col("most_frequent_route_count")))),
-        "route_count": F.format_string("You flew %s unique routes.", thousands(F.col("unique_routes"))),
-        "miles_lost": F.format_string(
-            "An estimated %s miles (about ₹%s) were never credited.",
-            thousands(F.col("estimated_miles_lost")), thousands(F.col("estimated_inr_value"))),
-        "missing_credits": F.format_string(
-            "%s flights are missing loyalty credit (%s%% of flights); %s are credited.",
-            thousands(F.col("missing_credits")), F.col("missing_credit_pct").cast("string"),
-            thousands(F.col("credited_flights"))),
-        "total_flights": F.format_string("%s flights were analysed.", thousands(F.col("total_flights"))),
-        "recommendations": F.concat(F.lit("Top recommendations: "),
-                                    _numbered(F.col("recommendations"), 3)),
-        "findings": F.concat(F.lit("Key findings: "), _numbered(F.col("observations"), 5)),
+        "top_airline": F.when(top.isNotNull(), figures("%s, on %s%% of trips.", top, share)),
+        "fragmentation": F.when(top.isNotNull(), figures("%s: the largest share is %s%%, held by %s.", verdict, share, top)),
+        "airline_count": figures("Airlines in the record: %s.", number("unique_airlines")),
+        "lead_time": F.when(F.col("avg_booking_gap_days").isNotNull(),
+                            figures("Mean time from booking to departure: %s days.", decimal("avg_booking_gap_days"))),
+        "last_minute": figures("Booked at most 3 days before departure: %s trips, or %s%%.",
+                               number("last_minute_count"), decimal("last_minute_pct")),
+        "top_route": F.when(F.col("most_frequent_route").isNotNull(),
+                            figures("%s, with %s trips.", "most_frequent_route", number("most_frequent_route_count"))),
+        "route_count": figures("Different routes in the record: %s.", number("unique_routes")),
+        "miles_lost": figures("Uncredited so far: about %s miles, valued at ₹%s.",
+                              number("estimated_miles_lost"), number("estimated_inr_value")),
+        "missing_credits": figures("Trips without credit: %s (%s%%). Trips with credit: %s.", number("missing_credits"),
+                                   decimal("missing_credit_pct"), number("credited_flights")),
+        "total_flights": figures("Trips in the record: %s.", number("total_flights")),
+        "recommendations": F.concat(F.lit("Next steps: "), _numbered(F.col("recommendations"), 3)),
+        "findings": F.concat(F.lit("What stands out: "), _numbered(F.col("observations"), 5)),
     }
     out = None
     for name, text in answers.items():

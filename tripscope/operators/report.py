@@ -143,7 +143,7 @@ def distribution_maps(airlines: DataFrame, routes: DataFrame, routes_top: DataFr
 def report_record(generated_at: Column | None = None, r: Rules = Rules()) -> Column:
     """The nested report record of a summary row."""
     stamp = generated_at if generated_at is not None else F.date_format(
-        F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+        F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     empty_map = F.create_map().cast("map<string,struct<count:bigint,share_pct:double>>")
     meta = F.struct(
         stamp.alias("generated_at"), F.col("source_file").alias("source_file"),

@@ -70,7 +70,7 @@ class TravelDiagnostics:
     @cached_property
     def population(self) -> DataFrame:
         """Keys with at least one loaded travel row."""
-        return self.coerced.select(*self.keys).distinct()
+        return ingest.arrived_rows(self.t.flights, self.status).select(*self.keys).distinct()
 
     @cached_property
     def travel_sheets(self) -> DataFrame:
@@ -94,7 +94,11 @@ class TravelDiagnostics:
 
     @cached_property
     def trips(self) -> DataFrame:
-        return self._stage(cleaning.normalize_trips(self.groups, self.t.carrier_aliases, self.keys))
+        """Clean trips. Redelivered rows are equal in every cell, so removing
+        repeats removes them too, in the same shuffle."""
+        arrived = ingest.coerce_cells(ingest.arrived_rows(self.t.flights, self.status))
+        groups = cleaning.dedup_trips(ingest.ingest_uploads(arrived), self.keys)
+        return self._stage(cleaning.normalize_trips(groups, self.t.carrier_aliases, self.keys))
 
     @cached_property
     def ledger(self) -> DataFrame:

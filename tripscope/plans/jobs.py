@@ -42,9 +42,11 @@ def single(spark: SparkSession, root: str) -> TravelDiagnostics:
 # ---------------------------------------------------------------- loading and conformance
 
 def load_travel_files(spark: SparkSession, root: str) -> DataFrame:
-    """Per-upload format, load status and ledger flag (the per-file error table)."""
-    return single(spark, root).status.select("upload_id", "traveler_id", "file_format", "status",
-                                                  "has_loyalty")
+    """Per-upload format, load status and ledger flag; uploads that can't be loaded are also
+    written to the error table."""
+    status = single(spark, root).status.select("upload_id", "traveler_id", "file_format", "status", "has_loyalty")
+    sinks.replace_table(status.where("status <> 'ok'"), "load_travel_files", "errors")
+    return status
 
 
 def resolve_sheets(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +80,11 @@ def drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_uploads(spark: SparkSession, root: str) -> DataFrame:
-    return single(spark, root).ingested
+    """Writes the status, ledger and travel tables, each replacing the last run's; returns the travel table."""
+    d = single(spark, root)
+    sinks.replace_table(d.status, "ingest_uploads", "status")
+    sinks.replace_table(d.ledger, "ingest_uploads", "ledger")
+    return sinks.replace_table(d.ingested, "ingest_uploads", "travel")
 
 
 def ingest_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -345,7 +351,8 @@ def relevant_sections(spark: SparkSession, root: str) -> DataFrame:
 
 
 def answer_questions(spark: SparkSession, root: str) -> DataFrame:
-    return diagnostics(spark, root).answers
+    """Answers every question and writes the answers table, replacing the last run's."""
+    return sinks.replace_table(diagnostics(spark, root).answers, "answer_questions", "answers")
 
 
 
@@ -355,7 +362,7 @@ def write_json_reports(spark: SparkSession, root: str) -> DataFrame:
     """Writes every traveler's JSON report and reads the documents back."""
     path = sinks.output_dir(spark, "json_reports")
     sinks.write_json_reports(diagnostics(spark, root).json_reports, path)
-    return spark.read.json(path).select("meta.*", "airline_analysis.top_airline",
+    return spark.read.json(path).select("traveler_id", "meta.*", "airline_analysis.top_airline",
                                         "loyalty_leakage.missing_credit_pct")
 
 

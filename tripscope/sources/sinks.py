@@ -28,9 +28,21 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}"
 
 
+def replace_table(df: DataFrame, job: str, name: str) -> DataFrame:
+    """Writes a job's table to its output folder, replacing the last run's, and reads it back."""
+    spark = df.sparkSession
+    path = output_dir(spark, f"{job}/{name}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def write_json_reports(reports: DataFrame, path: str, keys: Sequence[str] = ("traveler_id",)) -> str:
-    """One JSON document (a line) per key, null fields kept, written as text."""
-    doc = reports.select(F.col("report_json").alias("value"))
+    """One JSON document (a line) per key, null fields kept, written as text.
+
+    Each document starts with its keys."""
+    own = F.to_json(F.struct(*keys), {"ignoreNullFields": "false"})
+    doc = reports.select(F.concat(F.substr(own, F.lit(1), F.length(own) - 1), F.lit(","),
+                                  F.substr("report_json", F.lit(2))).alias("value"))
     doc.write.mode("overwrite").option("compression", "none").text(path)
     return path
 
