@@ -200,7 +200,7 @@ class PieceModel:
 class Codec:
     """Texts to piece ids and back; keeps up to ``most`` words it has encoded."""
 
-    def __init__(self, model: bytes, most: int = 250_000):
+    def __init__(self, model: bytes, most: int = 400_000):
         self.model, self.most, self.known = PieceModel(model), most, {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
