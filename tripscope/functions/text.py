@@ -61,10 +61,16 @@ def is_blank(c: Column) -> Column:
     return c.isNull() | is_null_token(c) | (strip_ws(c) == F.lit(""))
 
 
+#: Plain spellings of signs that Latin-1 fonts lack.
+PLAIN_SIGNS = {"—": "-", "–": "-", "→": "->", "₹": "Rs.", "⚠": "(!)", "≈": "~", "≥": ">=", "≤": "<="}
+#: The emoji variation selector, coloured dots and ticks: decoration that is left out.
+_STATUS_MARKS = r"[\x{FE0F}\x{1F534}\x{1F7E2}\x{1F7E1}\x{2714}\x{2713}]"
+
+
 def latin1_text(c: Column) -> Column:
-    """Printable Latin-1 version of report text: arrows and dashes in ASCII,
-    everything else outside Latin-1 as ``?``."""
-    out = F.replace(c, F.lit("→"), F.lit("->"))
-    for src, dst in (("–", "-"), ("—", "-"), ("₹", "INR "), ("≥", ">="), ("≤", "<=")):
-        out = F.replace(out, F.lit(src), F.lit(dst))
+    """Text that Latin-1 fonts can print: known signs spelled out, status marks
+    left out, and each other character outside Latin-1 as ``?``."""
+    out = F.regexp_replace(c, _STATUS_MARKS, "")
+    for sign, plain in PLAIN_SIGNS.items():
+        out = F.replace(out, F.lit(sign), F.lit(plain))
     return F.regexp_replace(out, r"[^\x{00}-\x{FF}]", "?")

@@ -149,10 +149,13 @@ class TravelDiagnostics:
     def modes(self) -> DataFrame:
         return loyalty.loyalty_modes(self.population, self.ledger, self.pnr_flags, self.keys)
 
+    @cached_property
+    def pnr_keys(self) -> DataFrame:
+        return loyalty.pnr_mode_keys(self.ledger, self.pnr_flags, self.keys)
+
     @cached_property
     def matched(self) -> DataFrame:
-        pnr_keys = loyalty.pnr_mode_keys(self.ledger, self.pnr_flags, self.keys)
-        return loyalty.matched_pnrs(self.trips, self.ledger, pnr_keys, self.keys)
+        return loyalty.matched_pnrs(self.trips, self.ledger, self.pnr_keys, self.keys)
 
     @cached_property
     def missing(self) -> DataFrame:
@@ -168,6 +171,12 @@ class TravelDiagnostics:
         return loyalty.loyalty_leakage(totals, self.ledger, self.pnr_flags, self.matched, self.keys,
                                        self.rules)
 
+    @cached_property
+    def chart_series(self) -> DataFrame:
+        k = self.keys
+        return report.chart_series(self.airlines, booking.booking_gap_histogram(self.gap_metrics, k), self.top_routes,
+                                   report.credit_coverage(self.leakage, k), k, self.rules)
+
     # ------------------------------------------------------------ report
     @cached_property
     def sources(self) -> DataFrame:

@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripscope.functions import latin1_text as printable
 from tripscope.functions import normalize_code, parse_date_text, standardize_airline
 from tripscope.operators import (
+    actions,
     airline,
     booking,
     cleaning,
@@ -259,6 +261,24 @@ def loyalty_leakage(spark: SparkSession, root: str) -> DataFrame:
     return diagnostics(spark, root).leakage
 
 
+# ---------------------------------------------------------------- what to do next
+
+def retro_claims(spark: SparkSession, root: str) -> DataFrame:
+    """Missing credits that can still be claimed on the day of the latest upload."""
+    d = diagnostics(spark, root)
+    today = d.t.uploads.agg(F.to_date(F.max("uploaded_at"))).scalar()
+    return actions.retro_claims(d.trips, d.missing, today)
+
+
+def quarterly_review(spark: SparkSession, root: str) -> DataFrame:
+    d = diagnostics(spark, root)
+    return actions.quarterly_review(d.trips, d.matched, d.pnr_keys)
+
+
+def primary_airline_target(spark: SparkSession, root: str) -> DataFrame:
+    return actions.primary_airline_target(diagnostics(spark, root).trips)
+
+
 # ---------------------------------------------------------------- insights
 
 def airline_insights(spark: SparkSession, root: str) -> DataFrame:
@@ -308,9 +328,21 @@ def credit_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def chart_series(spark: SparkSession, root: str) -> DataFrame:
-    d = diagnostics(spark, root)
-    return report.chart_series(d.airlines, booking.booking_gap_histogram(d.gap_metrics), d.top_routes,
-                               report.credit_coverage(d.leakage))
+    return diagnostics(spark, root).chart_series
+
+
+def chart_series_by_upload(spark: SparkSession, root: str) -> DataFrame:
+    """The bar charts of each uploaded file, analysed on its own."""
+    return diagnostics(spark, root, keys=UPLOAD).chart_series.drop("traveler_id")
+
+
+def latin1_text(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct free text that reports may print, as Latin-1 fonts can show it."""
+    t = TravelTables(spark, root)
+    texts = (t.uploads.select(F.col("source_file").alias("text"))
+             .unionByName(t.questions.select(F.col("question").alias("text")))
+             .unionByName(t.flights.select(F.explode(F.array("airline", "passenger_name")).alias("text"))))
+    return texts.where("text is not null").distinct().withColumn("printable", printable(F.col("text")))
 
 
 def traveler_segment_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -143,6 +143,8 @@ class Rules:
     """Every tunable number of the diagnostics."""
 
     fragmentation_share: float = 0.60      # top airline share below this is fragmented
+    consolidation_share: float = 0.60      # an airline covering this share of trips can carry them all
+    claim_months: int = 12                 # missing credit can be claimed this long after travel
     many_airlines: int = 5                 # this many airlines or more
     last_minute_days: int = 3              # gap at most this is last-minute
     early_days: int = 10                   # gap at least this is early
