@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from tripscope.llm.storage import staged
 
 BUCKETS = 1 << 16
+PLACE = ["doc_id", "line_no"]
 
 
-def _lines(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    text = F.coalesce(F.col(text_column), F.lit(""))
-    return documents.select(F.col(id_column).alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
+def _texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    return documents.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
 
 
 def _words(line: str) -> Column:
-    return F.array_remove(F.split(F.lower(line), r"\s+"), "")
+    """Lower-cased words; splitting at one plain character is much faster than at a pattern."""
+    return F.array_remove(F.split(F.regexp_replace(F.lower(line), r"[\t\x0B\f\r]", " "), " "), "")
 
 
 def _rarity(lines: DataFrame) -> Column:
@@ -35,19 +36,38 @@ def _rarity(lines: DataFrame) -> Column:
     return staged(ranks, "word-ranks").scalar()
 
 
-def _tokens() -> Column:
-    """From ``line`` and ``ranks``: a line's distinct words as numbers, rarest first: the rank of the word's bucket, then its hash."""
-    def number(word: Column) -> Column:
-        mark = F.xxhash64(word)
+def _with_tokens(lines: DataFrame, ranks: Column) -> DataFrame:
+    """Adds ``tokens``: a line's distinct words as numbers, rarest first: the rank of the word's bucket, then its hash."""
+    def number(mark: Column) -> Column:
         rank = F.get("ranks", F.shiftrightunsigned(mark, 48).cast("int")).cast("long")
         return F.shiftleft(rank, 47).bitwiseOR(mark.bitwiseAND(F.lit((1 << 47) - 1)))
-    return F.sort_array(F.array_distinct(F.transform(_words("line"), number)))
+    marks = F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word)))
+    return lines.withColumns({"marks": marks, "ranks": ranks}).withColumn("tokens", F.sort_array(F.transform("marks", number)))
 
 
-def _bitmap(half: int) -> Column:
-    """One bit per token; two sets' bitmaps differ in no more bits than the sets do in tokens."""
-    return F.expr(f"aggregate(filter(tokens, t -> (t & 64) = {64 * half}), 0L, "
-                  "(bits, t) -> bits | shiftleft(1L, cast(t & 63 as int)))")
+def _parity(half: int) -> Column:
+    """One bit for each of 64 buckets of tokens: whether it holds an odd number of them.
+
+    Two sets' parities differ in no more bits than the sets do in tokens.
+    """
+    return F.expr(f"aggregate(tokens, 0L, (bits, t) -> if((t & 64) = {64 * half}, "
+                  "bits ^ shiftleft(1L, cast(t & 63 as int)), bits))")
+
+
+def _possible_lines(sets: DataFrame, threshold: float) -> DataFrame:
+    """Per document: its lines that may have a partner, each with the rare words it may share with one.
+
+    Only this table outlives the function, so Spark may drop the large shuffle behind it.
+    """
+    index = sets.select(*PLACE, "size", "low", "high", F.posexplode("rare").alias("at", "token"))
+    a, b = index.alias("a"), index.alias("b")
+    need = F.expr("a.size + b.size") * (threshold / (1 + threshold)) - 1e-9
+    most = F.expr("least(a.size - a.at, b.size - b.at)")
+    apart = F.expr("bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high)")
+    other = F.expr("a.token = b.token and (a.doc_id <> b.doc_id or a.line_no <> b.line_no)")
+    found = a.join(b, other & (most >= need) & (F.expr("a.size + b.size") - apart >= 2 * need), "left_semi")
+    lines = found.groupBy(*PLACE).agg(F.collect_list("token").alias("shared"))
+    return staged(lines.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "shared")).alias("wanted")), "possible-lines")
 
 
 def near_duplicate_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -58,40 +78,31 @@ def near_duplicate_lines(documents: DataFrame, id_column: str = "doc_id", text_c
     one. Lines are alike when the Jaccard similarity of their sets of words,
     lower-cased, is at least ``threshold``. Lines with equal sets are joined as
     one. Two alike lines share one of their rarest words, so only these are
-    joined; length, position and bitmap filters leave the lines that may have a
-    partner, and only for those the sets themselves are compared. Both joins ask
-    whether a partner exists and never list pairs.
+    joined; length, position and parity filters leave the words under which a
+    line may have a partner, and only there the sets themselves are compared.
+    Both joins ask whether a partner exists and never list pairs.
     """
-    lines = _lines(documents, id_column, text_column).where("doc_id is not null")
-    ranks, tokens = _rarity(lines), _tokens()
+    texts = _texts(documents, id_column, text_column).where("doc_id is not null")
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(r"line rlike '\\S'")
+    ranks = _rarity(lines)
     size = F.size("tokens")
     prefix = (size - F.ceil(size * threshold - 1e-9) + 1).cast("int")
-    place = F.struct("doc_id", "line_no")
-    sets = (lines.withColumn("ranks", ranks).select("doc_id", "line_no", tokens.alias("tokens")).where("size(tokens) > 0")
-            .select(F.xxhash64("tokens").alias("set"), size.alias("size"), place.alias("place"),
-                    F.slice("tokens", F.lit(1), prefix).alias("rare"), _bitmap(0).alias("low"), _bitmap(1).alias("high")))
-    sets = staged(sets, "line-sets")
-    first = staged(sets.groupBy("set", "size").agg(F.min("place").alias("place")), "first-lines")
-    copies = sets.join(first.withColumnRenamed("place", "first"), ["set", "size"]).where("place > first").select("place")
-
-    alone = sets.join(first.select("place"), "place", "left_semi")
-    index = alone.select("place", "size", "low", "high", F.posexplode("rare").alias("at", "token"))
-    a, b = index.alias("a"), index.alias("b")
-    need = F.expr("a.size + b.size") * (threshold / (1 + threshold)) - 1e-9
-    most = F.expr("least(a.size - a.at, b.size - b.at)")
-    apart = F.expr("bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high)")
-    possible = staged(a.join(b, F.expr("a.token = b.token and a.place <> b.place") & (most >= need)
-                             & (F.expr("a.size + b.size") - apart >= 2 * need), "left_semi")
-                      .select("place.*").distinct(), "possible-lines")
+    sets = staged(_with_tokens(lines, ranks).select(
+        *PLACE, F.xxhash64("tokens").alias("set"), size.alias("size"), F.slice("tokens", F.lit(1), prefix).alias("rare"),
+        _parity(0).alias("low"), _parity(1).alias("high")), "line-sets")
+    first = staged(sets.groupBy("set", "size").agg(F.min(F.struct(*PLACE)).alias("place")).select("place.*"), "first-lines")
+
+    wanted = _possible_lines(sets.join(first, PLACE, "left_semi"), threshold)
 
-    full = (lines.join(possible, ["doc_id", "line_no"], "left_semi").withColumn("ranks", ranks)
-            .select(place.alias("place"), tokens.alias("tokens"))
-            .select("place", "tokens", F.explode(F.slice("tokens", F.lit(1), prefix)).alias("token")))
+    picked = (texts.join(wanted, "doc_id").select("doc_id", F.split("text", "\n").alias("lines"), "wanted")
+              .select("doc_id", "lines", F.inline("wanted")).select(*PLACE, "shared", F.get("lines", "line_no").alias("line")))
+    full = _with_tokens(picked, ranks).select(*PLACE, "tokens", F.explode("shared").alias("token"))
     a, b = full.alias("a"), full.alias("b")
     need = F.expr("size(a.tokens) + size(b.tokens)") * (threshold / (1 + threshold)) - 1e-9
-    alike = F.expr("a.token = b.token and b.place < a.place") & (F.expr("least(size(a.tokens), size(b.tokens))") >= need)
-    near = a.join(b, alike & (F.expr("size(array_intersect(a.tokens, b.tokens))") >= need), "left_semi").select("place")
-    return copies.union(near).distinct().select("place.*")
+    earlier = F.expr("a.token = b.token and (b.doc_id < a.doc_id or b.doc_id = a.doc_id and b.line_no < a.line_no)")
+    alike = (F.expr("least(size(a.tokens), size(b.tokens))") >= need) & (F.expr("size(array_intersect(a.tokens, b.tokens))") >= need)
+    near = a.join(b, earlier & alike, "left_semi").select(*PLACE)
+    return sets.select(*PLACE).distinct().join(first.join(near, PLACE, "left_anti"), PLACE, "left_anti")
 
 
 def remove_similar_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -103,10 +114,13 @@ def remove_similar_lines(documents: DataFrame, id_column: str = "doc_id", text_c
     nothing elsewhere. Rows that repeat an id are taken for one document.
     Other columns are not read.
     """
-    gone = staged(near_duplicate_lines(documents, id_column, text_column, threshold), "similar-lines")
+    gone = near_duplicate_lines(documents, id_column, text_column, threshold)
     listed = gone.groupBy("doc_id").agg(F.collect_list("line_no").alias("gone"))
-    rows = documents.select(F.col(id_column).alias("doc_id"), F.split(F.coalesce(F.col(text_column), F.lit("")), "\n").alias("lines"))
+    texts = _texts(documents, id_column, text_column)
+    # Filtered as in the search for these lines, so that Spark shuffles the texts once for both.
+    marked = texts.where("doc_id is not null").join(listed, "doc_id", "left")
+    unnamed = texts.where("doc_id is null").withColumn("gone", F.lit(None).cast("array<int>"))
     kept = F.filter("lines", lambda line, i: ~F.coalesce(F.array_contains("gone", i), F.lit(False)))
-    return rows.join(listed, "doc_id", "left").select(
+    return marked.union(unnamed).withColumn("lines", F.split("text", "\n")).select(
         "doc_id", F.size("lines").cast("long").alias("n_lines"),
         F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"), F.array_join(kept, "\n").alias("text"))
