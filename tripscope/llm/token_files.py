@@ -19,16 +19,24 @@ from tokenizers import Tokenizer
 
 #: No token of a byte-level vocabulary reaches over these places: before a space that a word
 #: follows, after a single line break, and between a letter and a full stop or comma.
-UNIT = re.compile(r"(?= \S)|(?<=\S\n)(?=\S)|(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[.,])")
+WORD = re.compile(r"(?= \S)")
+UNIT = re.compile(r"(?<=\S\n)(?=\S)|(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[.,])")
+#: Plain string functions cut the same words from texts without these.
+ODD_SPACE = re.compile(r" \s|\0")
 PART = pa.schema([("part", pa.int32()), ("file", pa.string()), ("documents", pa.int64()), ("tokens", pa.int64()),
                   ("width", pa.int32())])
 MANIFEST = "part int, file string, first_document long, first_token long, documents long, tokens long, width int"
 
 
+def _words(text: str) -> list[str]:
+    """The text cut before each space that a word follows."""
+    return WORD.split(text) if ODD_SPACE.search(text) else text.replace(" ", "\0 ").split("\0")
+
+
 class Encoder:
-    """Encodes texts with a byte-level tokenizer, each distinct unit of a text once.
+    """Encodes texts with a byte-level tokenizer, each distinct word and each distinct unit of words once.
 
-    Units are kept as the bytes of their ids; the memory is emptied when it
+    Both are kept as the bytes of their ids; the memory is emptied when it
     holds ``most`` of them, so its size does not follow the corpus.
     """
 
@@ -43,11 +51,15 @@ class Encoder:
         """The ids of each text, as little-endian integers of ``width`` bytes."""
         if len(self.known) > self.most:
             self.known = {}
-        units = [UNIT.split(t) for t in texts]
-        new = list(set().union(*units).difference(self.known))
-        for unit, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
+        words = [_words(t) for t in texts]
+        new = set().union(*words).difference(self.known)
+        units = {w: UNIT.split(w) for w in new if not w[1:].isalpha()}
+        single = list(new.difference(units).union(*units.values()).difference(self.known))
+        for unit, found in zip(single, self.tokenizer.encode_batch_fast(single, add_special_tokens=False), strict=True):
             self.known[unit] = array(self.code, found.ids).tobytes()
-        return [b"".join(map(self.known.__getitem__, u)) for u in units]
+        for word, parts in units.items():
+            self.known[word] = b"".join(map(self.known.__getitem__, parts))
+        return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
 @lru_cache(maxsize=1)
