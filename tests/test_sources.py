@@ -5,12 +5,15 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+from datetime import datetime
 
-from fixtures import ten_flights, tables
+from fixtures import TRAVEL_HEADERS, ten_flights, tables
 from pyspark.sql import functions as F
 
 from tripscope.plans.diagnostics import TravelDiagnostics
+from tripscope.plans import jobs
 from tripscope.sources import csv_files, sinks, workbooks
+from tripscope.sources.uploaded_files import UploadedFiles
 
 
 def _fresh() -> str:
@@ -64,6 +67,36 @@ def test_workbook_round_trip(spark):
         ["a\x0bb", "_x0041_"]
 
 
+def test_typed_cells_become_text():
+    book = workbooks.workbook_bytes([("S", [["When", "Miles"], [datetime(2024, 2, 29, 23, 59, 59), 1e5], [None, 0.5]])])
+    (_, _, rows), = [(i, n, list(r)) for i, n, r in workbooks.workbook_rows(book)]
+    assert rows == [(0, ["When", "Miles"]), (1, ["2024-02-29 23:59:59", "100000.0"]), (2, [None, "0.5"])]
+
+
+def test_reports_from_files(spark):
+    """A CSV file and a workbook with date cells, columns reversed, give the same figures; a broken file stops neither."""
+    folder = _fresh()
+    flights = ten_flights()
+    with open(os.path.join(folder, "1.csv"), "w", encoding="utf-8") as fh:
+        fh.writelines(",".join(row) + "\n" for row in [TRAVEL_HEADERS, *flights])
+    typed = [[a, o, d, datetime.fromisoformat(b), datetime.fromisoformat(t), p][::-1] for a, o, d, b, t, p in flights]
+    ledger = [["PNR", "Miles Earned"], ["pnr000", 500.0], ["PNR001", 250.5]]
+    with open(os.path.join(folder, "2.xlsx"), "wb") as fh:
+        fh.write(workbooks.workbook_bytes([("Miles", ledger), ("My Travel", [TRAVEL_HEADERS[::-1], *typed])]))
+    with open(os.path.join(folder, "3.xlsx"), "wb") as fh:
+        fh.write(b"not a zip archive")
+    uploads = spark.createDataFrame([(1, 7, "trips.csv"), (2, 8, "trips.xlsx"), (3, 8, "bad.xlsx")],
+                                    "upload_id long, traveler_id long, source_file string")
+    files = UploadedFiles(spark, folder, uploads.withColumn("uploaded_at", F.lit("2026-01-01").cast("timestamp")),
+                          tables(spark, flights).carrier_aliases)
+    csv, book = jobs.travel_diagnostics_from_files(files).orderBy("upload_id").collect()
+    for name in ("total_flights", "top_airline", "avg_booking_gap_days", "unique_routes", "period"):
+        assert csv[name] == book[name] is not None
+    assert (csv["traveler_id"], csv["source_file"], csv["total_flights"], csv["top_airline"]) == (7, "trips.csv", 10, "IndiGo")
+    assert (csv["loyalty_data_available"], book["credited_flights"], book["missing_credits"]) == (False, 2, 8)
+    assert [r["upload_id"] for r in files.errors.collect()] == [3]
+
+
 def test_report_sinks(spark):
     d = TravelDiagnostics(tables(spark, ten_flights()), generated_at=F.lit("2026-01-01T00:00:00Z"))
     out = _fresh()

@@ -275,6 +275,19 @@ class TravelDiagnostics:
             F.size("insights").alias("insight_count"))
         return out.withColumn("report_json", report.report_json(F.col("report")))
 
+    @cached_property
+    def file_reports(self) -> DataFrame:
+        """Reports at the grain of uploaded files as flat columns: the file, its
+        main figures, the report as JSON and as Markdown."""
+        return report.with_tables(self.summary).select(
+            *self.keys, "source_file", "total_flights", "unique_airlines", "top_airline", "top_airline_share_pct",
+            "is_fragmented", "avg_booking_gap_days", "last_minute_pct", "unique_routes", "most_frequent_route",
+            "repeated_route_pct", F.col("date_range").alias("period"), "loyalty_data_available", "credited_flights",
+            "missing_credits", "missing_credit_pct", "estimated_inr_value",
+            report.recoverable_value_column(self.rules).cast("double").alias("recoverable_value"),
+            report.report_json(report.report_record(self.generated_at, self.rules)).alias("report_json"),
+            report.markdown_column(self.rules).alias("report_markdown"))
+
     # ------------------------------------------------------------ questions
     @cached_property
     def answers(self) -> DataFrame:

@@ -25,6 +25,7 @@ from tripscope.operators import (
 from tripscope.plans.diagnostics import UPLOAD, TravelDiagnostics
 from tripscope.sources import sinks
 from tripscope.sources.tables import TravelTables
+from tripscope.sources.uploaded_files import UploadedFiles
 
 
 def diagnostics(spark: SparkSession, root: str, keys=("traveler_id",), staged: bool = True
@@ -367,9 +368,12 @@ def travel_diagnostics_by_traveler(spark: SparkSession, root: str) -> DataFrame:
 
 def travel_diagnostics_by_upload(spark: SparkSession, root: str) -> DataFrame:
     """One report per uploaded file, each file analysed on its own."""
-    d = diagnostics(spark, root, keys=UPLOAD)
-    files = d.t.uploads.select("upload_id", F.col("source_file").alias("upload_source_file"))
-    return d.reports.join(files, "upload_id")
+    return diagnostics(spark, root, keys=UPLOAD).file_reports
+
+
+def travel_diagnostics_from_files(files: UploadedFiles) -> DataFrame:
+    """One report per readable file of a folder of uploads."""
+    return TravelDiagnostics(files, UPLOAD).file_reports
 
 
 # ---------------------------------------------------------------- questions
