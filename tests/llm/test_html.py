@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from tripscope.llm.html_text import align, extract_text, fold_repeats, read_page
+import pytest
+
+from tripscope.llm.html_text import align, extract_text, fold_repeats, main_text, read_page
 
 ARTICLE = """<!doctype html><html class="no-js"><head><title>T</title><style>p{}</style></head><body>
 <header>Site</header><nav><ul><li><a href="/a">A</a></li><li><a href="/b">B</a></li></ul></nav>
@@ -40,3 +42,17 @@ def test_wrappers_have_repeats_options_and_slots():
     assert " ".join(t.key + "?" * t.optional for t in wrapper) == "ul (li # /li)+ /ul hr? p # /p p? i? #? /i? /p?"
     assert [t.key for t in wrapper if t.slot] == ["(li # /li)+"]
     assert [set(t.texts) for t in wrapper if t.key == "#"] == [{"Same"}, {"New"}]
+
+
+@pytest.mark.parametrize("around", [
+    '<div class="content has-sidebar">{}</div>', '<div class="no-sidebar"><article>{}</article></div>',
+    '<article class="post comments-open">{}</article>', '<form id="page">{}</form>', '<main><div class="with-share">{}</div></main>'])
+def test_names_and_forms_around_the_article_do_not_remove_it(around):
+    body = '<h1>Title</h1><p>The article itself.</p><div class="ad">Buy</div>'
+    comments = '<section class="comments"><article class="comment-body">' + "I disagree. " * 20 + "</article></section>"
+    assert main_text(f"<body>{around.format(body + comments)}</body>") == "Title\n\nThe article itself."
+
+
+def test_each_article_of_a_list_stays():
+    posts = "".join(f'<article class="post comments-open"><p>Post {i}</p></article>' for i in range(5))
+    assert main_text(posts).split("\n\n") == [f"Post {i}" for i in range(5)]

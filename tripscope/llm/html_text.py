@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from difflib import SequenceMatcher
@@ -22,16 +23,31 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 OPAQUE = frozenset("script style textarea title xmp".split())
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody tfoot thead tr ul""".split())
-ASIDE = frozenset("""aside button dialog footer form head iframe menu nav noscript object select svg template""".split())
-#: Words in a class, id or role that mark an element as not being part of the article.
+ASIDE = frozenset("""aside button dialog footer head iframe menu nav noscript object select svg template""".split())
+#: Words in a class, id or role that mark an element as not being part of the article, unless it holds most of the text.
 ASIDE_NAME = re.compile(r"""(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|alert|banner|breadcrumbs?|comments?|consent
     |contentinfo|cookies?|disqus|footer|login|menu|modal|nav|navbar|navigation|newsletter|notices?|notifications?|pagination
     |paywall|popup|promos?|recommended|related|replies|respond|search|share|sharing|sidebar|signup|social|sponsored|sponsor
     |subscribe|subscription|tags|toolbar|widgets?)(?:$|[\s_-])""", re.I | re.X)
 PAGE_TOP = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.I)
+#: Names of discussions, which may be longer than the article.
+DISCUSSION = re.compile(r"(?:^|\s)(?:comments?|disqus|replies|respond)(?:-(?:area|body|form|list|section|thread|wrapper))?(?:$|\s)", re.I)
 LONGEST_GROUP = 12
 
 
+@dataclass
+class Block:
+    """A text block of a page: whether it lies in a marked article, and the doubtful elements around it.
+
+    An element is doubtful if it is a form or its class, id or role has a word
+    for side matter. Each has a number; those of discussions are negative.
+    """
+
+    text: str
+    article: bool
+    doubts: tuple[int, ...]
+
+
 @dataclass
 class Token:
     """A tag, a text or a repeated group in a page or wrapper.
@@ -46,15 +62,14 @@ class Token:
     slot: bool = False
 
 
-def read_page(html: str) -> tuple[list[Token], list[tuple[str, bool]]]:
-    """The page's token stream, and its text blocks with whether each lies in a marked article.
+def read_page(html: str) -> tuple[list[Token], list[Block]]:
+    """The page's token stream and its text blocks.
 
-    Elements that never hold the article, by name or by class, id or role, give
-    tokens but no blocks.
+    Elements that by their tag never hold the article give tokens but no blocks.
     """
     tokens: list[Token] = []
-    blocks: list[tuple[str, bool]] = []
-    stack: list[tuple[str, bool, bool]] = []  # name, aside, article
+    blocks: list[Block] = []
+    stack: list[tuple[str, bool, bool, tuple[int, ...]]] = []  # name, aside, article, doubts
     pieces: list[str] = []
     at, end = 0, len(html)
 
@@ -62,7 +77,7 @@ def read_page(html: str) -> tuple[list[Token], list[tuple[str, bool]]]:
         text = " ".join("".join(pieces).split())
         pieces.clear()
         if text:
-            blocks.append((text, bool(stack) and stack[-1][2]))
+            blocks.append(Block(text, *(stack[-1][2:] if stack else (False, ()))))
 
     def add_text(raw: str) -> None:
         if raw and not (stack and stack[-1][1]):
@@ -98,10 +113,14 @@ def read_page(html: str) -> tuple[list[Token], list[tuple[str, bool]]]:
         elif name not in VOID and not found[3].endswith("/"):
             if name == "p" and stack and stack[-1][0] == "p":
                 stack.pop()
-            aside, article = (stack[-1][1], stack[-1][2]) if stack else (False, False)
-            aside = aside or name in ASIDE or bool(named and name not in ("html", "body") and ASIDE_NAME.search(named))
-            aside = aside or not article and (name == "header" or bool(named and PAGE_TOP.search(named)))
-            stack.append((name, aside, article or name in ("article", "main") or "main" in named.lower().split()))
+            aside, article, doubts = stack[-1][1:] if stack else (False, False, ())
+            aside = aside or name in ASIDE or name == "header" and not article
+            if name in ("article", "main") or "main" in named.lower().split():
+                article = True
+            elif name == "form" or named and name not in ("html", "body") and (
+                    ASIDE_NAME.search(named) or not article and PAGE_TOP.search(named)):
+                doubts = (*doubts, -len(tokens) if DISCUSSION.search(named) else len(tokens))
+            stack.append((name, aside, article, doubts))
     close_block()
     return tokens, blocks
 
@@ -145,11 +164,25 @@ def template_texts(wrapper: list[Token], pages: int, least: int = 3) -> list[str
     return sorted(frozenset().union(*(t.texts for t in wrapper if not t.optional)))
 
 
+def without_side_matter(blocks: list[Block]) -> list[Block]:
+    """The blocks outside doubtful elements; one that holds most of the text holds the article and isn't doubted.
+
+    Discussions are left out however long they are.
+    """
+    held: Counter[int] = Counter()
+    total = 0
+    for block in blocks:
+        if all(d > 0 for d in block.doubts):
+            total += len(block.text)
+            held.update(dict.fromkeys(block.doubts, len(block.text)))
+    return [b for b in blocks if all(2 * held[d] > total for d in b.doubts)]
+
+
 def main_text(html: str, template: frozenset[str] = frozenset()) -> str:
     """The article's blocks; of pages that mark no article, all blocks but the host's template texts."""
     blocks = read_page(html)[1]
-    article = [text for text, inside in blocks if inside]
-    return "\n\n".join(article or [text for text, _ in blocks if text not in template])
+    article = without_side_matter([b for b in blocks if b.article])
+    return "\n\n".join(b.text for b in article or without_side_matter([b for b in blocks if b.text not in template]))
 
 
 def _packed(wrapper: list[Token]) -> str:
