@@ -56,3 +56,10 @@ def test_names_and_forms_around_the_article_do_not_remove_it(around):
 def test_each_article_of_a_list_stays():
     posts = "".join(f'<article class="post comments-open"><p>Post {i}</p></article>' for i in range(5))
     assert main_text(posts).split("\n\n") == [f"Post {i}" for i in range(5)]
+
+
+def test_template_texts_leave_marked_articles_too(spark):
+    notice = '<div class="box">Read this in <a href="/app">our app</a></div>'
+    rows = [(i, "https://n.example/p", f"<article><h1>Title {i}</h1>{notice}<p>Text {i}</p></article>") for i in range(4)]
+    got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Title {i}\n\nText {i}" for i in range(4)}

@@ -37,13 +37,14 @@ LONGEST_GROUP = 12
 
 @dataclass
 class Block:
-    """A text block of a page: whether it lies in a marked article, and the doubtful elements around it.
+    """A text block of a page: its pieces between tags, whether it lies in a marked article, and the doubtful elements around it.
 
     An element is doubtful if it is a form or its class, id or role has a word
     for side matter. Each has a number; those of discussions are negative.
     """
 
     text: str
+    pieces: frozenset[str]
     article: bool
     doubts: tuple[int, ...]
 
@@ -75,9 +76,10 @@ def read_page(html: str) -> tuple[list[Token], list[Block]]:
 
     def close_block() -> None:
         text = " ".join("".join(pieces).split())
+        parts = [" ".join(p.split()) for p in pieces]
         pieces.clear()
         if text:
-            blocks.append(Block(text, *(stack[-1][2:] if stack else (False, ()))))
+            blocks.append(Block(text, frozenset(filter(None, parts)), *(stack[-1][2:] if stack else (False, ()))))
 
     def add_text(raw: str) -> None:
         if raw and not (stack and stack[-1][1]):
@@ -179,10 +181,16 @@ def without_side_matter(blocks: list[Block]) -> list[Block]:
 
 
 def main_text(html: str, template: frozenset[str] = frozenset()) -> str:
-    """The article's blocks; of pages that mark no article, all blocks but the host's template texts."""
+    """The blocks of the marked article, or of the whole page if it marks none, but the host's template texts.
+
+    A page that has nothing else there keeps them.
+    """
     blocks = read_page(html)[1]
-    article = without_side_matter([b for b in blocks if b.article])
-    return "\n\n".join(b.text for b in article or without_side_matter([b for b in blocks if b.text not in template]))
+    for part in ([b for b in blocks if b.article], blocks):
+        found = without_side_matter([b for b in part if not b.pieces <= template] or part)
+        if found:
+            return "\n\n".join(b.text for b in found)
+    return ""
 
 
 def _packed(wrapper: list[Token]) -> str:
