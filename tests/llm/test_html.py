@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tripscope.llm.html_text import align, extract_text, fold_repeats, main_text, read_page
+from tripscope.llm.html_text import align, extract_text, fold_repeats, main_text, read_page, template_texts
 
 ARTICLE = """<!doctype html><html class="no-js"><head><title>T</title><style>p{}</style></head><body>
 <header>Site</header><nav><ul><li><a href="/a">A</a></li><li><a href="/b">B</a></li></ul></nav>
@@ -63,3 +63,18 @@ def test_template_texts_leave_marked_articles_too(spark):
     rows = [(i, "https://n.example/p", f"<article><h1>Title {i}</h1>{notice}<p>Text {i}</p></article>") for i in range(4)]
     got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in got} == {i: f"Title {i}\n\nText {i}" for i in range(4)}
+
+
+def test_empty_and_odd_pages_do_not_hide_the_template(spark):
+    rows = [(i, "https://e.example/p", page(f"text {i}")) for i in range(9)]
+    rows += [(20, "https://e.example/p", None), (21, "https://e.example/p", ""), (22, "https://e.example/p", "<p>Gone</p>")]
+    got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)).collect()
+    assert {r.page_id: r.text for r in got} == {**{i: f"text {i}" for i in range(9)}, 20: "", 21: "", 22: "Gone"}
+
+
+def test_places_with_many_texts_keep_the_frequent_ones():
+    wrapper = read_page("<p>Always</p>")[0]
+    for i in range(9000):
+        wrapper = align(wrapper, read_page(f"<p>{'Always' if i % 4 else i}</p>")[0])
+    assert template_texts(wrapper, 9001) == ["Always"]
+    assert all(len(t.texts) <= 2000 for t in wrapper)

@@ -6,8 +6,9 @@ import json
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -33,6 +34,8 @@ PAGE_TOP = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.I)
 #: Names of discussions, which may be longer than the article.
 DISCUSSION = re.compile(r"(?:^|\s)(?:comments?|disqus|replies|respond)(?:-(?:area|body|form|list|section|thread|wrapper))?(?:$|\s)", re.I)
 LONGEST_GROUP = 12
+#: How many different texts a place in a wrapper remembers at least.
+FREQUENT = 1000
 
 
 @dataclass
@@ -53,14 +56,39 @@ class Block:
 class Token:
     """A tag, a text or a repeated group in a page or wrapper.
 
-    ``key`` is what alignment compares; all texts have the same. ``texts`` holds
-    what all pages have there; where pages differ the token is a slot.
+    ``key`` is what alignment compares; all texts have the same. ``texts`` says on
+    how many of the token's ``pages`` each text stands there, by ``text_name``.
+    Only frequent texts are kept at places with very many; ``missed`` is by how
+    much their counts may be short.
     """
 
     key: str
-    texts: frozenset[str] = frozenset()
+    texts: dict[str, int] = field(default_factory=dict)
     optional: bool = False
-    slot: bool = False
+    pages: int = 1
+    missed: int = 0
+
+    @property
+    def slot(self) -> bool:
+        """Whether pages differ here."""
+        return self.missed > 0 or any(n < self.pages for n in self.texts.values())
+
+    def add(self, other: Token) -> None:
+        for text, n in other.texts.items():
+            self.texts[text] = self.texts.get(text, 0) + n
+        self.optional |= other.optional
+        self.pages += other.pages
+        self.missed += other.missed
+        if len(self.texts) > 2 * FREQUENT:
+            least = sorted(self.texts.values(), reverse=True)[FREQUENT]
+            self.texts = {text: n - least for text, n in self.texts.items() if n > least}
+            self.missed += least
+
+
+def text_name(text: str) -> str:
+    """A short text itself with single spaces, a digest of a longer one."""
+    text = " ".join(text.split())
+    return text if len(text) <= 24 else blake2b(text.encode("utf-8", "replace"), digest_size=12).hexdigest()
 
 
 def read_page(html: str) -> tuple[list[Token], list[Block]]:
@@ -76,7 +104,7 @@ def read_page(html: str) -> tuple[list[Token], list[Block]]:
 
     def close_block() -> None:
         text = " ".join("".join(pieces).split())
-        parts = [" ".join(p.split()) for p in pieces]
+        parts = [text_name(p) for p in pieces]
         pieces.clear()
         if text:
             blocks.append(Block(text, frozenset(filter(None, parts)), *(stack[-1][2:] if stack else (False, ()))))
@@ -85,7 +113,7 @@ def read_page(html: str) -> tuple[list[Token], list[Block]]:
         if raw and not (stack and stack[-1][1]):
             pieces.append(unescape(raw))
         if raw.strip():
-            tokens.append(Token("#", frozenset([" ".join(unescape(raw).split())])))
+            tokens.append(Token("#", {text_name(unescape(raw)): 1}))
 
     while at < end:
         found = MARKUP.search(html, at)
@@ -136,7 +164,7 @@ def fold_repeats(tokens: list[Token]) -> list[Token]:
             while len(group) == size and keys[j:j + size] == group:
                 j += size
             if j > i + size:
-                out.append(Token(f"({' '.join(group)})+", frozenset().union(*(t.texts for t in tokens[i:j]))))
+                out.append(Token(f"({' '.join(group)})+", dict.fromkeys((text for t in tokens[i:j] for text in t.texts), 1)))
                 i = j
             else:
                 out.append(tokens[i])
@@ -146,24 +174,30 @@ def fold_repeats(tokens: list[Token]) -> list[Token]:
 
 
 def align(wrapper: list[Token], page: list[Token]) -> list[Token]:
-    """The wrapper that also accepts ``page``: unequal texts become slots, tokens that one side lacks optional."""
+    """The wrapper that also accepts ``page``: unequal texts become slots, tokens that one side lacks optional.
+
+    Tokens of both are reused and changed.
+    """
     a, b = [t.key for t in wrapper], [t.key for t in page]
     steps = [("equal", 0, len(a), 0, len(b))] if a == b else SequenceMatcher(None, a, b, False).get_opcodes()
     out = []
     for kind, i, j, k, m in steps:
         if kind == "equal":
-            out += [Token(x.key, x.texts & y.texts, x.optional or y.optional, x.slot or y.slot or x.texts != y.texts)
-                    for x, y in zip(wrapper[i:j], page[k:m], strict=True)]
+            for x, y in zip(wrapper[i:j], page[k:m], strict=True):
+                x.add(y)
+            out += wrapper[i:j]
         else:
-            out += [Token(t.key, t.texts, True, t.slot) for t in [*wrapper[i:j], *page[k:m]]]
+            for t in (*wrapper[i:j], *page[k:m]):
+                t.optional = True
+                out.append(t)
     return out
 
 
-def template_texts(wrapper: list[Token], pages: int, least: int = 3) -> list[str]:
-    """Texts that all of a host's pages share while others differ."""
+def template_texts(wrapper: list[Token], pages: int, least: int = 3, share: float = 0.7) -> list[str]:
+    """Names of the texts that stand at one place on at least ``share`` of a host's pages, while others differ."""
     if pages < least or not any(t.slot for t in wrapper):
         return []
-    return sorted(frozenset().union(*(t.texts for t in wrapper if not t.optional)))
+    return sorted({text for t in wrapper for text, n in t.texts.items() if n >= share * pages})
 
 
 def without_side_matter(blocks: list[Block]) -> list[Block]:
@@ -194,11 +228,11 @@ def main_text(html: str, template: frozenset[str] = frozenset()) -> str:
 
 
 def _packed(wrapper: list[Token]) -> str:
-    return json.dumps([[t.key, sorted(t.texts), t.optional, t.slot] for t in wrapper], ensure_ascii=False)
+    return json.dumps([[t.key, t.texts, t.optional, t.pages, t.missed] for t in wrapper], ensure_ascii=False)
 
 
 def _unpacked(packed: str) -> list[Token]:
-    return [Token(key, frozenset(texts), *flags) for key, texts, *flags in json.loads(packed)]
+    return [Token(*values) for values in json.loads(packed)]
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
@@ -206,6 +240,7 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
 
     Each task aligns its pages host by host, so a host sends on one wrapper per
     task however many pages it has; those are then aligned with each other.
+    Pages without any tag or text don't count.
     """
     kind = "host string, pages long, wrapper string"
 
@@ -218,6 +253,8 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
             found: dict[str, tuple[int, list[Token]]] = {}
             for host, html in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 page = fold_repeats(read_page(html)[0])
+                if not page:
+                    continue
                 known = found.get(host)
                 found[host] = (known[0] + 1, align(known[1], page)) if known else (1, page)
             yield emit(found)
