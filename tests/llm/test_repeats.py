@@ -53,3 +53,21 @@ def test_remove_repeats(spark, segment, crowd):
     assert repeated_passages.remove_repeats(docs.where("false")).collect() == []
     twice = repeated_passages.remove_repeats(docs.where("doc_id = 6").union(docs.where("doc_id = 6"))).collect()
     assert [r.removed for r in twice] == [[], []]
+
+
+@pytest.mark.parametrize("crowd", [20_000, 0])
+@pytest.mark.parametrize("doc_id", [None, 5])
+def test_texts_that_share_an_id_are_cut_apart(spark, doc_id, crowd):
+    rng = random.Random(2)
+
+    def make(n):
+        return "".join(rng.choice("abcde ") for _ in range(n))
+
+    shared = make(300)
+    texts = [make(700) + shared, make(400) + shared + make(50), "short", make(900)]
+    docs = spark.createDataFrame([(doc_id, t) for t in texts], "doc_id long, text string")
+    got = repeated_passages.remove_repeats(docs.repartition(3), crowd=crowd).collect()
+    assert [r.doc_id for r in got] == [doc_id] * 4
+    kept = {bytes(r.kept).decode() for r in got}
+    first, second = texts[0].replace(shared, ""), texts[1].replace(shared, "")
+    assert kept in ({texts[0], second, *texts[2:]}, {first, texts[1], *texts[2:]})

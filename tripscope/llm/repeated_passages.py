@@ -27,7 +27,9 @@ POWERS = np.cumprod(np.r_[np.uint64(1), np.full(2 * SEGMENT, BASE, np.uint64)],
 INVERSES = np.cumprod(np.r_[np.uint64(1), np.full(2 * SEGMENT, pow(BASE, -1, 1 << 64), np.uint64)], dtype=np.uint64)
 #: An anchor with more different surroundings than this is compared string by string.
 CROWD = 20_000
-SPAN = "anchor long, content long, doc_id long, first long, last long"
+SPAN = "anchor long, content long, doc_id long, text_hash long, first long, last long"
+#: What tells documents apart; the first of these also orders them.
+DOCUMENT = ["doc_id", "text_hash"]
 
 
 def _prefixes(data: np.ndarray) -> np.ndarray:
@@ -72,14 +74,15 @@ def _table(columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c.view(np.int64)) for c in columns], names)
 
 
-def _settle(anchor: np.ndarray, content: np.ndarray, doc: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _settle(anchor: np.ndarray, content: np.ndarray, doc: np.ndarray, text: np.ndarray,
+            first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Of all spans: which repeat an earlier one, and which share only their anchor with another."""
-    order = np.lexsort((first, doc, content, anchor))
-    a, c, d, f = anchor[order], content[order], doc[order], first[order]
+    order = np.lexsort((first, text, doc, content, anchor))
+    a, c, d, t, f = anchor[order], content[order], doc[order], text[order], first[order]
     new_anchor = np.r_[True, a[1:] != a[:-1]]
     new_content = new_anchor | np.r_[True, c[1:] != c[:-1]]
     head = np.maximum.accumulate(np.where(new_content, np.arange(len(a)), 0))
-    repeats = (d != d[head]) | (f != f[head])
+    repeats = (d != d[head]) | (t != t[head]) | (f != f[head])
     group = np.cumsum(new_anchor) - 1
     mixed = np.bincount(group, new_content)[group] > 1
     again, unsure = np.zeros(len(a), bool), np.zeros(len(a), bool)
@@ -88,112 +91,115 @@ def _settle(anchor: np.ndarray, content: np.ndarray, doc: np.ndarray, first: np.
 
 
 def find_spans(rows: DataFrame, length: int, segment: int, crowd: int) -> DataFrame:
-    """``doc_id, first, last, settled`` for spans that occur again somewhere.
+    """``doc_id, text_hash, first, last, settled`` for spans that occur again somewhere.
 
     Settled spans repeat an earlier one as a whole. The others share an anchor
     with a span that differs in part. Each batch settles its own repeats before
     the shuffle, so a passage that many documents share sends on one span per
     batch.
     """
-    names = ["anchor", "content", "doc_id", "first", "last"]
+    names = ["anchor", "content", *DOCUMENT, "first", "last"]
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for doc, mark, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
                 data = np.frombuffer(text.as_buffer() or b"", np.uint8)
                 for start, piece in segments(data, length, segment):
                     anchor, content, first, last = anchored_spans(piece, length)
-                    parts.append((anchor, content, np.full(len(first), doc), first + start, last + start))
+                    parts.append((anchor, content, np.full(len(first), doc), np.full(len(first), mark), first + start, last + start))
             if not parts:
                 continue
             spans = [np.concatenate(c) for c in zip(*parts, strict=True)]
-            again, _ = _settle(*spans[:4])
+            again, _ = _settle(*spans[:5])
             yield _table([c[~again] for c in spans], names)
             # settled runs are spread over all tasks; -1 as last marks them, and content holds their last start
-            doc, first, last = (c[again] for c in spans[2:])
-            starts = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (first[1:] != last[:-1] + 1)][:len(doc)])
+            doc, mark, first, last = (c[again] for c in spans[2:])
+            starts = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (mark[1:] != mark[:-1]) | (first[1:] != last[:-1] + 1)][:len(doc)])
             ends = np.r_[starts[1:], len(doc)][:len(starts)] - 1
-            yield _table([doc[starts] * 31 + first[starts], last[ends], doc[starts], first[starts], np.full(len(starts), -1)], names)
+            yield _table([mark[starts] * 31 + first[starts], last[ends], doc[starts], mark[starts], first[starts],
+                          np.full(len(starts), -1)], names)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):
-            anchor, content, doc, first, last = (c.to_numpy() for c in table.columns)
+            anchor, content, doc, mark, first, last = (c.to_numpy() for c in table.columns)
             done = last < 0
             again, unsure = np.ones(len(doc), bool), np.zeros(len(doc), bool)
-            again[~done], unsure[~done] = _settle(anchor[~done], content[~done], doc[~done], first[~done])
+            again[~done], unsure[~done] = _settle(*(c[~done] for c in (anchor, content, doc, mark, first)))
             last = np.where(done, content, last)
             _, group, many = np.unique(anchor, return_inverse=True, return_counts=True)
             chosen = again | unsure
-            yield pa.record_batch([pa.array(c[chosen]) for c in (doc, first, last, again, anchor, many[group] > crowd)],
-                                  ["doc_id", "first", "last", "settled", "anchor", "crowded"])
+            yield pa.record_batch([pa.array(c[chosen]) for c in (doc, mark, first, last, again, anchor, many[group] > crowd)],
+                                  [*DOCUMENT, "first", "last", "settled", "anchor", "crowded"])
 
     return (rows.mapInArrow(collect, SPAN).repartition("anchor").sortWithinPartitions("anchor")
-            .mapInArrow(compare, "doc_id long, first long, last long, settled boolean, anchor long, crowded boolean"))
+            .mapInArrow(compare, "doc_id long, text_hash long, first long, last long, settled boolean, anchor long, crowded boolean"))
 
 
-def _runs(doc: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Neighbouring string starts of a document as runs: ``doc, first, last``."""
-    order = np.lexsort((first, doc))
-    doc, first = doc[order], first[order]
-    starts = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (first[1:] > first[:-1] + 1)][:len(doc)])
+def _runs(doc: np.ndarray, text: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Neighbouring string starts of a document as runs: ``doc, text, first, last``."""
+    order = np.lexsort((first, text, doc))
+    doc, text, first = doc[order], text[order], first[order]
+    starts = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (text[1:] != text[:-1]) | (first[1:] > first[:-1] + 1)][:len(doc)])
     ends = np.r_[starts[1:], len(doc)][:len(starts)] - 1
-    return doc[starts], first[starts], first[ends]
+    return doc[starts], text[starts], first[starts], first[ends]
 
 
 def compare_strings(unsure: DataFrame, length: int, segment: int) -> DataFrame:
-    """``doc_id, first, last``: runs of strings within unsure spans that start earlier elsewhere.
+    """``doc_id, text_hash, first, last``: runs of strings within unsure spans that start earlier elsewhere.
 
-    ``unsure`` has ``doc_id, body`` and the spans of each document. A span's
+    ``unsure`` has ``doc_id, text_hash, body`` and the spans of each document. A span's
     bytes travel to its anchor's task and are compared there. Where an anchor is
     crowded, each string travels alone, by its own hash, and a batch sends each
     string once.
     """
-    names = ["key", "doc_id", "first", "last", "body"]
+    names = ["key", *DOCUMENT, "first", "last", "body"]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             whole, single = [], []
-            for doc, text, spans in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
+            for doc, mark, text, spans in zip(*(batch.column(i).to_pylist() for i in (0, 1)), batch.column(2),
+                                              batch.column(3).to_pylist(), strict=True):
                 data = np.frombuffer(text.as_buffer(), np.uint8)
                 crowded = [(s["first"], s["last"]) for s in spans if s["crowded"]]
-                whole += [(s["anchor"], doc, s["first"], s["last"], data[s["first"]:s["last"] + length].tobytes())
+                whole += [(s["anchor"], doc, mark, s["first"], s["last"], data[s["first"]:s["last"] + length].tobytes())
                           for s in spans if not s["crowded"]]
                 for start, piece in segments(data, length, segment) if crowded else ():
                     own = [np.arange(a, b + 1) - start for a, b in crowded if start <= a < start + segment]
                     if own:
                         at = np.unique(np.concatenate(own))
-                        single.append((_hashes(_prefixes(piece), at, at + length).view(np.int64), np.full(len(at), doc), at + start))
+                        single.append((_hashes(_prefixes(piece), at, at + length).view(np.int64), np.full(len(at), doc),
+                                       np.full(len(at), mark), at + start))
             if whole:
                 yield pa.record_batch([pa.array(c) for c in zip(*whole, strict=True)], names)
             if single:
-                string, doc, first = (np.concatenate(c) for c in zip(*single, strict=True))
-                again, _ = _settle(string, string, doc, first)
-                a, b, c = _runs(doc[again], first[again])
-                rest = ~again
+                string, doc, mark, first = (np.concatenate(c) for c in zip(*single, strict=True))
+                again, _ = _settle(string, string, doc, mark, first)
+                runs = _runs(doc[again], mark[again], first[again])
+                rest = [c[~again] for c in (string, doc, mark, first, first)]
                 # runs that repeat within the batch have a null body and are spread over all tasks
-                for key, doc_id, low, high, body in ((a * 31 + b, a, b, c, None), (string[rest], doc[rest], first[rest], first[rest], b"")):
-                    yield pa.record_batch([*map(pa.array, (key, doc_id, low, high)), pa.array([body] * len(key), pa.binary())], names)
+                for columns, body in (((runs[1] * 31 + runs[2], *runs), None), (rest, b"")):
+                    yield pa.record_batch([*map(pa.array, columns), pa.array([body] * len(columns[0]), pa.binary())], names)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):
-            key, doc, first, last = (c.to_numpy() for c in table.columns[:4])
-            bodies = table.column(4).to_pylist()
+            key, doc, mark, first, last = (c.to_numpy() for c in table.columns[:5])
+            bodies = table.column(5).to_pylist()
             done = np.array([b is None for b in bodies])
             strings = [key[i:i + 1].view(np.uint64) if b == b"" else
                        _hashes(_prefixes(np.frombuffer(b, np.uint8)), np.arange(last[i] - first[i] + 1),
                                np.arange(last[i] - first[i] + 1) + length) for i, b in enumerate(bodies) if b is not None]
-            runs = [c[done] for c in (doc, first, last)]
+            runs = [c[done] for c in (doc, mark, first, last)]
             if strings:
                 many = [len(s) for s in strings]
                 at = np.concatenate([np.arange(a, b + 1) for a, b in zip(first[~done], last[~done], strict=True)])
-                string, owner = np.concatenate(strings), np.repeat(doc[~done], many)
-                again, _ = _settle(string, string, owner, at)
-                runs = [np.r_[a, b] for a, b in zip(runs, _runs(owner[again], at[again]), strict=True)]
-            yield pa.record_batch([pa.array(c) for c in runs], ["doc_id", "first", "last"])
+                string, doc, mark = np.concatenate(strings), np.repeat(doc[~done], many), np.repeat(mark[~done], many)
+                again, _ = _settle(string, string, doc, mark, at)
+                runs = [np.r_[a, b] for a, b in zip(runs, _runs(doc[again], mark[again], at[again]), strict=True)]
+            yield pa.record_batch([pa.array(c) for c in runs], [*DOCUMENT, "first", "last"])
 
-    return (unsure.mapInArrow(send, "key long, doc_id long, first long, last long, body binary").repartition("key")
-            .sortWithinPartitions("key").mapInArrow(compare, "doc_id long, first long, last long"))
+    return (unsure.mapInArrow(send, "key long, doc_id long, text_hash long, first long, last long, body binary").repartition("key")
+            .sortWithinPartitions("key").mapInArrow(compare, "doc_id long, text_hash long, first long, last long"))
 
 
 def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -207,27 +213,29 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     of the UTF-8 text, as bytes, since a run may end inside a character.
 
     Null texts count as empty and texts below ``length`` bytes stay whole. Rows
-    without an id are judged as if all were one first document; rows that repeat
-    an id are taken for one document and don't remove each other. Other columns
-    are not read. Long texts are hashed ``segment`` bytes at a time, at most
+    without an id come first. Different texts without an id, or with the same
+    one, are documents of their own, in the order of their hashes; rows that
+    repeat both id and text are taken for one document and don't remove each
+    other. Other columns are not read. Long texts are hashed ``segment`` bytes at a time, at most
     2^20, and anchors with more than ``crowd`` surroundings are compared string by
     string; neither changes a result.
     """
     lowest = -(1 << 63)
     rows = documents.select(F.coalesce(F.col(id_column).cast("long"), F.lit(lowest)).alias("doc_id"),
                             F.encode(F.coalesce(F.col(text_column), F.lit("")), "UTF-8").alias("body"))
+    rows = rows.select("doc_id", F.xxhash64("body").alias("text_hash"), "body")
     spans = staged(find_spans(rows, length, segment, crowd), "repeated-spans")
-    settled = spans.where("settled").select("doc_id", "first", "last")
+    settled = spans.where("settled").select(*DOCUMENT, "first", "last")
 
-    unsure = spans.where("not settled").groupBy("doc_id").agg(
+    unsure = spans.where("not settled").groupBy(*DOCUMENT).agg(
         F.collect_list(F.struct("first", "last", "anchor", "crowded")).alias("unsure"))
-    single = staged(compare_strings(rows.join(unsure, "doc_id"), length, segment), "repeated-strings")
-    runs = settled.union(single).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    single = staged(compare_strings(rows.join(unsure, DOCUMENT), length, segment), "repeated-strings")
+    runs = settled.union(single).groupBy(*DOCUMENT).agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             removed, kept = [], []
-            for text, found in zip(batch.column(1), batch.column(2), strict=True):
+            for text, found in zip(batch.column(2), batch.column(3), strict=True):
                 data = np.frombuffer(text.as_buffer() or b"", np.uint8)
                 if not found.is_valid:
                     removed.append([])
@@ -245,7 +253,7 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
             yield pa.record_batch([batch.column(0), pa.array(removed, kind), pa.array(kept, pa.binary())],
                                   ["doc_id", "removed", "kept"])
 
-    result = rows.join(runs, "doc_id", "left").mapInArrow(
+    result = rows.join(runs, DOCUMENT, "left").mapInArrow(
         cut, "doc_id long, removed array<struct<start: long, end: long>>, kept binary")
     gone = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
     return result.select(F.when(F.col("doc_id") != lowest, F.col("doc_id")).alias("doc_id"),
