@@ -1,7 +1,7 @@
 """Runnable corpus jobs: each takes ``(spark, folder)`` and returns a DataFrame.
 
-``folder`` holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as
-``<name>.parquet``. Tokenizer files come from the folder that the environment
+``folder`` holds ``documents``, ``labels``, ``benchmark``, ``pages`` and
+``embeddings`` as ``<name>.parquet``. Tokenizer files come from the folder that the environment
 variable ``TOKENIZER_DIR`` names.
 """
 
@@ -13,8 +13,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.llm import (decontaminate, exact_dedup, html_text, language_id, line_dedup, quality,
-                           repeated_passages, sentencepiece_codec, simhash, token_files)
+from tripscope.llm import (decontaminate, exact_dedup, hard_negatives, html_text, language_id, line_dedup, quality,
+                           repeated_passages, secrets, sentencepiece_codec, simhash, token_alignment, token_files)
 from tripscope.llm.storage import new_folder
 
 END_OF_DOCUMENT = 2
@@ -95,3 +95,35 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that are like an earlier line of the corpus."""
     return line_dedup.remove_similar_lines(table(spark, folder, "documents"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """How many secrets every document gives away, and where; ``base_sha256`` covers the kinds without a checksum."""
+    found = secrets.find_secrets(table(spark, folder, "documents"))
+    base = F.filter("secrets", lambda s: s["kind"].isin("assign", "access", "hex"))
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select("doc_id", number("assign"), number("access"), number("hex"),
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how common their links are in all of them."""
+    aligned = token_alignment.align_tokens(
+        table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json").read_text(encoding="utf-8"),
+        tokenizer_file("piece_bpe_32k.model").read_bytes())
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    return token_alignment.with_link_counts(
+        aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "pairs", "times"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; each seventh gets the next label, as noise to train against."""
+    vectors = table(spark, folder, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 100 == 0)
