@@ -37,3 +37,30 @@ def test_top_routes_limit_before_shuffle(spark, small):
 def test_clean_trips_shuffle_their_cells_once(spark, small):
     exchanges = [line for line in _plan(jobs.normalize_trips(spark, small)).splitlines() if "Exchange hashpartitioning" in line]
     assert sum("passenger_name" in line for line in exchanges) == 1
+
+
+@pytest.mark.parametrize("name, column", [("missing_pnrs", "pnr"), ("loyalty_leakage", "pnr"), ("answer_questions", "question_id")])
+def test_busy_travelers_are_spread(spark, small, name, column):
+    """No shuffle deals rows that have ``column`` by traveler alone, even where nothing is broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        d = jobs.diagnostics(spark, small)
+        df = {"missing_pnrs": lambda: d.missing, "loyalty_leakage": lambda: d.leakage, "answer_questions": lambda: d.answers}[name]()
+        plan = df._jdf.queryExecution().executedPlan()
+        found = []
+
+        def walk(node):
+            if node.nodeName().startswith("Exchange"):
+                found.append((node.outputPartitioning().toString(), [a.name() for a in _items(node.output())]))
+            for child in _items(node.children()):
+                walk(child)
+
+        walk(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    wide = [(p, columns) for p, columns in found if column in columns]
+    assert wide and not [p for p, _ in wide if p.startswith("hashpartitioning(traveler_id") and p.count("#") == 1]
+
+
+def _items(seq):
+    return [seq.apply(i) for i in range(seq.size())]

@@ -3,7 +3,7 @@
 Per key there are three modes. ``none``: the key has no ledger rows, so every
 trip is assumed uncredited. ``pnr``: some travel sheet and some loyalty sheet
 of the key carry a PNR column, so booking references are matched (a
-semi/anti join on ``(K, pnr)`` over distinct references). ``count``:
+match on ``(K, pnr)`` over distinct references). ``count``:
 otherwise, ledger rows are simply counted against trips.
 
 Credited and missing count distinct booking references but are divided by
@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripscope.functions import pct
+from tripscope.functions import pct, spread_join
 from tripscope.operators.headers import normalize_headers
 from tripscope.rules import Rules
 
@@ -55,16 +55,6 @@ def mode_column() -> Column:
             .otherwise(F.lit("count")))
 
 
-def loyalty_modes(population: DataFrame, ledger: DataFrame, pnr_flags: DataFrame,
-                  keys: Sequence[str]) -> DataFrame:
-    """``mode`` per key of the population, with the ledger totals."""
-    out = (population.join(ledger_totals(ledger, keys), list(keys), "left")
-           .join(pnr_flags, list(keys), "left"))
-    return out.select(*keys, mode_column().alias("mode"),
-                      F.coalesce("ledger_rows", F.lit(0)).cast("long").alias("ledger_rows"),
-                      "miles_already_earned")
-
-
 def pnr_mode_keys(ledger: DataFrame, pnr_flags: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys whose PNRs are matched: a non-empty ledger and PNR columns on both sides."""
     return (ledger_totals(ledger, keys).join(pnr_flags, list(keys))
@@ -75,14 +65,15 @@ def matched_pnrs(trips: DataFrame, ledger: DataFrame, pnr_keys: DataFrame,
                  keys: Sequence[str]) -> DataFrame:
     """Distinct trip PNRs of keys in mode ``pnr`` with a ``credited`` flag.
 
-    Both sides are reduced to distinct ``(K, pnr)`` first; the key includes
-    the PNR, so the shuffle is not skewed by a hot traveler."""
-    flown = (trips.where(F.col("pnr").isNotNull()).select(*keys, "pnr").distinct()
-             .join(pnr_keys, list(keys), "left_semi"))
-    credited = (ledger.where(F.col("pnr").isNotNull()).select(*keys, "pnr").distinct()
-                .withColumn("credited", F.lit(True)))
-    return (flown.join(credited, [*keys, "pnr"], "left")
-            .withColumn("credited", F.coalesce("credited", F.lit(False))))
+    Trips and ledger meet in one aggregate on ``(K, pnr)``, which a busy
+    traveler doesn't skew. The keys in mode ``pnr`` are then picked by a join
+    that spreads each traveler's references."""
+    def references(rows: DataFrame, flown: bool) -> DataFrame:
+        return rows.where("pnr is not null").select(*keys, "pnr", F.lit(flown).alias("flown"))
+
+    both = (references(trips, True).unionByName(references(ledger, False)).groupBy(*keys, "pnr")
+            .agg(F.bool_or("flown").alias("flown"), F.bool_or(~F.col("flown")).alias("credited")))
+    return spread_join(both.where("flown").drop("flown"), pnr_keys, keys, "left_semi", by=["pnr"])
 
 
 def pnr_counts(matched: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -118,11 +109,6 @@ def loyalty_count_fallback(leakage: DataFrame, keys: Sequence[str] = ("traveler_
     return leakage.where(F.col("mode") == "count").select(*keys, "credited_flights", "missing_credits")
 
 
-LEAKAGE_COLUMNS = ("mode", "loyalty_data_available", "total_flights", "credited_flights",
-                   "missing_credits", "missing_credit_pct", "miles_already_earned",
-                   "estimated_miles_lost", "estimated_inr_value")
-
-
 def leakage_columns(rules: Rules = Rules()) -> list:
     """Leakage record from ``total_flights``, ledger totals, PNR flags and PNR
     match counts (all left-joined onto the population)."""

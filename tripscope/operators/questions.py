@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripscope.functions import strip_ws, thousands
+from tripscope.functions import spread_join, strip_ws, thousands
 
 NOT_AVAILABLE = "This data is not available in the report."
 
@@ -140,14 +140,16 @@ def answer_facts(summary: DataFrame, keys: Sequence[str] = ("traveler_id",)) ->
 
 def answer_questions(questions: DataFrame, facts: DataFrame) -> DataFrame:
     """One answer per question; a traveler without a report, an unknown
-    intent or a missing metric gives the fixed not-available answer."""
+    intent or a missing metric gives the fixed not-available answer.
+
+    Each traveler's answer to an intent is written once. It then goes to all
+    questions that ask for it, by a join that spreads a busy traveler's."""
     classified = classify_questions(questions)
-    joined = classified.join(facts, "traveler_id", "left")
-    text = F.when(F.col("_in_report") & F.col("intent").isNotNull(), answer_text(F.col("intent")))
-    return joined.select(
-        "question_id", "traveler_id", "intent",
-        text.isNotNull().alias("available"),
-        F.coalesce(text, F.lit(NOT_AVAILABLE)).alias("answer"))
+    asked = classified.where("intent is not null").select("traveler_id", "intent").distinct()
+    written = asked.join(facts, "traveler_id").select("traveler_id", "intent", answer_text(F.col("intent")).alias("text"))
+    return spread_join(classified, written, ["traveler_id", "intent"], "left", by=["question_id"]).select(
+        "question_id", "traveler_id", "intent", F.col("text").isNotNull().alias("available"),
+        F.coalesce("text", F.lit(NOT_AVAILABLE)).alias("answer"))
 
 
 # Independent DuckDB SQL, used by the tests: the first matching intent of each question.

@@ -19,7 +19,6 @@ from tripscope.operators import (
     airline,
     booking,
     cleaning,
-    headers,
     ingest,
     insights,
     loyalty,
@@ -145,10 +144,6 @@ class TravelDiagnostics:
     def pnr_flags(self) -> DataFrame:
         return loyalty.pnr_columns(self.status, self.t.upload_sheets, self.keys)
 
-    @cached_property
-    def modes(self) -> DataFrame:
-        return loyalty.loyalty_modes(self.population, self.ledger, self.pnr_flags, self.keys)
-
     @cached_property
     def pnr_keys(self) -> DataFrame:
         return loyalty.pnr_mode_keys(self.ledger, self.pnr_flags, self.keys)
@@ -293,9 +288,3 @@ class TravelDiagnostics:
     def answers(self) -> DataFrame:
         facts = questions.answer_facts(self.summary, self.keys)
         return questions.answer_questions(self.t.questions, facts)
-
-    # ------------------------------------------------------------ metadata tables
-    def header_table(self, kind: str) -> DataFrame:
-        return {"normalize": headers.normalize_headers, "map": headers.map_headers,
-                "conform": headers.conform_schema}[kind](self.loaded_sheets if kind == "conform"
-                                                         else self.t.upload_sheets)
