@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import json
 import os
+import random
 import tempfile
 from datetime import datetime
 
+import pytest
 from fixtures import TRAVEL_HEADERS, ten_flights, tables
 from pyspark.sql import functions as F
 
@@ -113,3 +117,36 @@ def test_report_sinks(spark):
     assert len(docs) == 1 and docs[0]["markdown"].startswith("# Travel Diagnostics Report")
     sinks.write_markdown_reports(d.markdown_reports, md_path)
     assert sinks.read_markdown_reports(spark, md_path).count() == 1
+
+
+CELLS = ["plain", "", "a,b", "two\nlines", 'say ""so""', "x\r\ny", "é\n\n→", '5" tall', "\n" * 30, "w" * 90]
+
+
+@pytest.mark.parametrize("block", [40, 64, 1 << 20])
+def test_csv_blocks_equal_a_plain_parse(spark, block):
+    """Files cut into many blocks, some within quoted cells, give what a plain parse of the whole gives."""
+    rng, folder, want = random.Random(block), _fresh(), {}
+    for name in "abc":
+        text = "﻿Airline,Origin,Notes\r\n"
+        for _ in range(60):
+            cells = [c if c == '5" tall' or c.isalpha() else f'"{c}"' for c in rng.choices(CELLS, k=3)]
+            text += ",".join(cells) + rng.choice(["\n", "\r\n", "\n\n"])
+        text += '"open to\nthe end' if name == "c" else ""
+        with open(os.path.join(folder, f"{name}.csv"), "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+        rows = csv.reader(io.StringIO(text.removeprefix("﻿"), newline=""))
+        want[f"{name}.csv"] = list(enumerate([c or None for c in row] for row in rows if row))
+    sizes = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    for key in sizes:
+        spark.conf.set(key, block)
+    try:
+        tasks = spark.read.text(folder, lineSep="\n").rdd.getNumPartitions()
+        rows = csv_files.read_csv_rows(spark, folder).collect()
+    finally:
+        for key in sizes:
+            spark.conf.unset(key)
+    got = {}
+    for r in rows:
+        got.setdefault(os.path.basename(r.source_file), []).append((r.line_idx, r.cells))
+    assert {k: sorted(v, key=lambda x: x[0]) for k, v in got.items()} == want
+    assert tasks > 100 or block > 64
