@@ -99,6 +99,13 @@ def test_reports_from_files(spark):
     assert (csv["traveler_id"], csv["source_file"], csv["total_flights"], csv["top_airline"]) == (7, "trips.csv", 10, "IndiGo")
     assert (csv["loyalty_data_available"], book["credited_flights"], book["missing_credits"]) == (False, 2, 8)
     assert [r["upload_id"] for r in files.errors.collect()] == [3]
+    # What is saved is replaced by a second run, not added to.
+    jobs.travel_diagnostics_from_files(files)
+    saved = {name: sinks.output_dir(spark, f"reports_from_files/{name}") for name in ("errors", "json", "markdown", "reports")}
+    assert [(r.upload_id, r.source_file, bool(r.error)) for r in spark.read.parquet(saved["errors"]).collect()] == [(3, "bad.xlsx", True)]
+    assert sorted(r.upload_id for r in spark.read.json(saved["json"]).collect()) == [1, 2]
+    documents = sinks.read_markdown_reports(spark, saved["markdown"], "upload_id long").collect()
+    assert sorted((r.upload_id, r.markdown[:8]) for r in documents) == [(1, "# Travel"), (2, "# Travel")]
 
 
 def test_report_sinks(spark):
@@ -114,11 +121,18 @@ def test_report_sinks(spark):
     assert "note" in doc["loyalty_leakage"] and doc["loyalty_leakage"]["missing_pnrs"] is None
     md_path = sinks.write_markdown_reports(d.markdown_reports, os.path.join(out, "md"))
     docs = sinks.read_markdown_reports(spark, md_path).collect()
-    assert len(docs) == 1 and docs[0]["markdown"].startswith("# Travel Diagnostics Report")
+    assert docs == d.markdown_reports.collect() and docs[0]["markdown"].startswith("# Travel Diagnostics Report")
     sinks.write_markdown_reports(d.markdown_reports, md_path)
     assert sinks.read_markdown_reports(spark, md_path).count() == 1
 
 
+def test_markdown_files_follow_size_and_not_travelers(spark):
+    reports = spark.range(500).select(F.col("id").alias("traveler_id"), F.format_string("# %d\n\nline\r\n", "id").alias("markdown"))
+    path = sinks.write_markdown_reports(reports, os.path.join(_fresh(), "md"))
+    assert len([f for f in os.listdir(path) if f.startswith("part-")]) <= 8
+    assert sorted(sinks.read_markdown_reports(spark, path).collect()) == sorted(reports.collect())
+
+
 CELLS = ["plain", "", "a,b", "two\nlines", 'say ""so""', "x\r\ny", "é\n\n→", '5" tall', "\n" * 30, "w" * 90]
 
 

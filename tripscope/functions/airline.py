@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from tripscope.functions.text import is_blank, strip_ws, title_case
 from tripscope.rules import AIRLINE_VOCABULARY
 
-# A user alias table at most this long is shipped to every task; a longer one
-# is joined through a shuffle, with adaptive skew handling for hot spellings.
-MAX_BROADCAST_ALIASES = 200_000
-
 
 def airline_key(c: Column) -> Column:
     """Lookup key of a spelling: outer white space stripped, lower-cased."""
@@ -39,17 +35,13 @@ def prepare_aliases(aliases: DataFrame | None) -> DataFrame | None:
             .agg(F.min_by("_alias_airline", F.struct("_rank", "_alias_airline")).alias("_alias_airline")))
 
 
-def _maybe_broadcast(aliases: DataFrame) -> DataFrame:
-    n = aliases.count()
-    return F.broadcast(aliases) if n <= MAX_BROADCAST_ALIASES else aliases
-
-
 def standardize_airline(df: DataFrame, column: str, aliases: DataFrame | None,
                         out: str | None = None) -> DataFrame:
     """Replace ``column`` (or add ``out``) with its canonical carrier name.
 
     Null, null tokens and blanks give ``Unknown``; otherwise the built-in
-    vocabulary, then the user alias table, then the title-cased text.
+    vocabulary, then the user alias table, then the title-cased text. Spark
+    chooses the join from the size of the alias table.
     """
     out = out or column
     raw = F.col(column)
@@ -57,7 +49,7 @@ def standardize_airline(df: DataFrame, column: str, aliases: DataFrame | None,
     if aliases is None:
         resolved = F.coalesce(builtin_airline(key), title_case(strip_ws(raw)))
         return df.withColumn(out, F.when(is_blank(raw), F.lit("Unknown")).otherwise(resolved))
-    table = _maybe_broadcast(prepare_aliases(aliases))
+    table = prepare_aliases(aliases)
     keyed = df.withColumn("_alias_key", key)
     joined = keyed.join(table, "_alias_key", "left")
     resolved = F.coalesce(builtin_airline(F.col("_alias_key")), F.col("_alias_airline"),

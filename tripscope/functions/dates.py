@@ -40,6 +40,12 @@ def parse_stripped_date(t: Column) -> Column:
     return F.when(~is_null_token(t), text).try_cast("timestamp_ntz")
 
 
+def numeric_date_orders(t: Column) -> tuple[Column, Column]:
+    """An already-trimmed numeric date read day-first and month-first; null where that is no date."""
+    numeric = F.when(t.rlike(_DAY_FIRST_NUMERIC), t)
+    return tuple(F.regexp_replace(numeric, _DAY_FIRST_NUMERIC, order).try_cast("timestamp_ntz") for order in ("$4-$3-$1", "$4-$1-$3"))
+
+
 def parse_date_text(c: Column) -> Column:
     """TIMESTAMP_NTZ from a raw date cell, or null when no layout fits.
 

@@ -87,7 +87,7 @@ def fleet_airline_distribution(trips: DataFrame, keys: Sequence[str] = ("travele
     per_key = trips.groupBy("airline", *keys).agg(F.count("*").alias("_n"))
     fleet = per_key.groupBy("airline").agg(F.sum("_n").alias("flights"),
                                            F.count("*").alias("travelers"))
-    total = F.sum("flights").over(Window.partitionBy())
+    total = fleet.agg(F.sum("flights")).scalar()
     return fleet.select("airline", F.col("flights").cast("long").alias("flights"),
                         F.col("travelers").cast("long").alias("travelers"),
                         pct(F.col("flights"), total).alias("share_pct"))

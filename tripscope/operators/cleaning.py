@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tripscope.functions import parse_date_text, standardize_airline
 from tripscope.functions.text import with_codes
 from tripscope.rules import TRAVEL_CELLS
-from tripscope.session import freeze
 
 TRIP_COLUMNS = ("airline", "origin", "destination", "route", "booking_date", "travel_date",
                 "pnr", "class", "fare", "amount", "passenger_name")
@@ -64,35 +63,23 @@ def route_key(trips: DataFrame) -> DataFrame:
     return trips.select("origin", "destination", "route").distinct()
 
 
-def order_trips(trips: DataFrame, keys: Sequence[str] = ("traveler_id",),
-                partitions: int | None = None) -> DataFrame:
+def order_trips(trips: DataFrame, keys: Sequence[str] = ("traveler_id",)) -> DataFrame:
     """Number each key's trips from 0 in travel-date order.
 
-    A per-key window would put a hot traveler in one task. Instead the
-    trips are range-partitioned on ``(K, travel_date, row hash)``, which
-    splits any key across tasks; each row's position inside its partition
-    comes from ``monotonically_increasing_id``, and a small per
-    ``(partition, K)`` count table gives every partition's offset inside its
-    key. The sorted table is frozen in the checkpoint folder so both uses see
-    the same order.
+    A per-key window would put a hot traveler in one task. Trips are numbered
+    within each of the key's travel days instead, and a window over the days,
+    of which there are few, says how many trips the earlier ones hold.
     """
     keys = list(keys)
-    spark = trips.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    row_hash = F.xxhash64(*[F.col(c) for c in trips.columns])
-    ranged = (trips.select(*keys, "travel_date", row_hash.alias("_h"))
-              .repartitionByRange(n, *keys, "travel_date", "_h")
-              .sortWithinPartitions(*keys, "travel_date", "_h")
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id()))
-    ranged = freeze(ranged)
-    blocks = ranged.groupBy("_pid", *keys).agg(F.min("_pos").alias("_first"),
-                                                F.count("*").alias("_n"))
-    w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    return (ranged.join(offsets.select("_pid", *keys, "_first", "_offset"), ["_pid", *keys])
-            .select(*keys, (F.col("_offset") + F.col("_pos") - F.col("_first")).alias("seq"),
-                    "travel_date"))
+    # Trips without a date come first.
+    day = F.coalesce(F.to_date("travel_date"), F.lit("0001-01-01").cast("date"))
+    in_day = Window.partitionBy(*keys, "_day")
+    numbered = trips.select(*keys, "travel_date", day.alias("_day")).select(
+        "*", F.row_number().over(in_day.orderBy("travel_date")).alias("_number"), F.count("*").over(in_day).alias("_trips"))
+    earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = numbered.where("_number = 1").select(*keys, "_day", F.coalesce(F.sum("_trips").over(earlier), F.lit(0)).alias("_before"))
+    return numbered.join(days, [*keys, "_day"]).select(
+        *keys, (F.col("_before") + F.col("_number") - 1).cast("long").alias("seq"), "travel_date")
 
 
 def cleaning_audit(coerced: DataFrame, kept: DataFrame, groups: DataFrame,

@@ -8,11 +8,11 @@ first delivery, so keeping any one copy is exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripscope.functions import is_blank, null_if_token, strip_ws, title_case
-from tripscope.functions.dates import parse_stripped_date
+from tripscope.functions import is_blank, null_if_token, spread_join, strip_ws, title_case
+from tripscope.functions.dates import numeric_date_orders, parse_stripped_date
 from tripscope.rules import TRAVEL_CELLS
 
 INGEST_COLUMNS = ("upload_id", "row_idx", "traveler_id") + TRAVEL_CELLS
@@ -57,6 +57,34 @@ def coerce_values(flights: DataFrame, status: DataFrame) -> DataFrame:
     return coerce_cells(loaded_rows(flights, status))
 
 
+def infer_date_order(flights: DataFrame, status: DataFrame) -> DataFrame:
+    """Both dates of every loaded row, with numeric dates in the order that their file shows.
+
+    A file is read month-first if more of its cells are dates only that way
+    than only day-first. A cell that is a date in one order alone keeps it.
+    """
+    rows = loaded_rows(flights, status).select("upload_id", "row_idx", *[
+        strip_ws(null_if_token(F.col(c))).alias(c) for c in ("booking_date", "travel_date")])
+    orders = {}
+    for c in ("booking_date", "travel_date"):
+        orders |= dict(zip((f"{c}_day", f"{c}_month"), numeric_date_orders(F.col(c)), strict=True))
+        orders[f"{c}_other"] = parse_stripped_date(F.col(c))
+    rows = rows.withColumns(orders)
+
+    def only(this: str, that: str) -> Column:
+        return sum(F.count_if(F.col(f"{c}_{this}").isNotNull() & F.col(f"{c}_{that}").isNull()) for c in ("booking_date", "travel_date"))
+
+    shown = rows.groupBy("upload_id").agg((only("month", "day") > only("day", "month")).alias("month_first"))
+
+    def read(c: str) -> Column:
+        day, month, other = (F.col(f"{c}_{kind}") for kind in ("day", "month", "other"))
+        return F.when(F.col("month_first"), F.coalesce(month, day, other)).otherwise(F.coalesce(day, month, other)).alias(c)
+
+    # One file may hold a large share of all rows.
+    return spread_join(rows, shown, ["upload_id"], "inner", by=["row_idx"]).select(
+        "upload_id", "row_idx", read("booking_date"), read("travel_date"), "month_first")
+
+
 def incomplete_reason(df: DataFrame) -> DataFrame:
     """Adds ``kept`` and ``reason`` (first failing column) to coerced rows."""
     reason = (F.when(F.col("booking_date").isNull(), F.lit("booking_date"))

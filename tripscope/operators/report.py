@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripscope.functions import pct, thousands
+from tripscope.functions import pct, spread_join, thousands
 from tripscope.rules import Rules
 
 NO_DATA = "_No data available._"
@@ -123,12 +123,19 @@ def chart_series(airlines: DataFrame, histogram: DataFrame, routes_top: DataFram
 # ---------------------------------------------------------------- report record
 
 def distribution_maps(airlines: DataFrame, routes: DataFrame, routes_top: DataFrame,
-                      missing_sample: DataFrame, keys: Sequence[str]) -> DataFrame:
+                      missing_sample: DataFrame, keys: Sequence[str], r: Rules = Rules()) -> DataFrame:
     """Per key: the nested collections of the report record (sorted, so the
-    JSON is stable)."""
-    air = airlines.groupBy(*keys).agg(F.map_from_entries(F.sort_array(F.collect_list(
+    JSON is stable).
+
+    A record lists a key's ``r.listed_items`` most-flown airlines and routes,
+    so it doesn't grow with the history; :func:`distribution_chunks` has all."""
+    def most_flown(rows: DataFrame, name: str, count: str) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy(F.desc(count), name)
+        return rows.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= r.listed_items)
+
+    air = most_flown(airlines, "airline", "flights").groupBy(*keys).agg(F.map_from_entries(F.sort_array(F.collect_list(
         F.struct("airline", F.struct("flights", "share_pct"))))).alias("airline_distribution"))
-    rdist = routes.groupBy(*keys).agg(F.map_from_entries(F.sort_array(F.collect_list(
+    rdist = most_flown(routes, "route", "count").groupBy(*keys).agg(F.map_from_entries(F.sort_array(F.collect_list(
         F.struct("route", F.struct("count", "share_pct"))))).alias("route_distribution"))
     top = routes_top.groupBy(*keys).agg(F.transform(F.sort_array(F.collect_list(
         F.struct("rank", "route", "count", "share_pct"))),
@@ -140,13 +147,36 @@ def distribution_maps(airlines: DataFrame, routes: DataFrame, routes_top: DataFr
             .join(pnrs, list(keys), "full"))
 
 
+def distribution_chunks(airlines: DataFrame, routes: DataFrame, keys: Sequence[str] = ("traveler_id",),
+                        r: Rules = Rules()) -> DataFrame:
+    """Every airline and route of each key, as numbered chunks: ``K, section, chunk, chunks, items``.
+
+    An item goes to a chunk by its name, about half of ``r.listed_items`` to
+    each, so no row grows with a key's history and no task holds all of it.
+    """
+    def items(rows: DataFrame, section: str, name: str, count: str) -> DataFrame:
+        return rows.select(*keys, F.lit(section).alias("section"), F.col(name).alias("name"),
+                           F.col(count).alias("trips"), "share_pct")
+
+    both = items(airlines, "airline", "airline", "flights").unionByName(items(routes, "route", "route", "count"))
+    sizes = both.groupBy(*keys, "section").agg(F.ceil(2 * F.count("*") / r.listed_items).cast("int").alias("chunks"))
+    dealt = spread_join(both, sizes, [*keys, "section"], "inner", by=["name"]).withColumn(
+        "chunk", (F.pmod(F.xxhash64("name"), F.col("chunks")) + 1).cast("int"))
+    return dealt.groupBy(*keys, "section", "chunk", "chunks").agg(
+        F.sort_array(F.collect_list(F.struct("name", "trips", "share_pct"))).alias("items"))
+
+
+def generated_stamp(generated_at: Column | None) -> Column:
+    """The time of the report as ISO text, now unless given."""
+    return generated_at if generated_at is not None else F.date_format(
+        F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+
+
 def report_record(generated_at: Column | None = None, r: Rules = Rules()) -> Column:
     """The nested report record of a summary row."""
-    stamp = generated_at if generated_at is not None else F.date_format(
-        F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     empty_map = F.create_map().cast("map<string,struct<count:bigint,share_pct:double>>")
     meta = F.struct(
-        stamp.alias("generated_at"), F.col("source_file").alias("source_file"),
+        generated_stamp(generated_at).alias("generated_at"), F.col("source_file").alias("source_file"),
         F.col("total_flights").alias("total_flights_analyzed"),
         F.col("date_range").alias("date_range"), F.lit(r.report_version).alias("report_version"))
     airline = F.struct(
@@ -246,74 +276,95 @@ def with_tables(summary: DataFrame) -> DataFrame:
 
 
 def markdown_report(summary: DataFrame, keys: Sequence[str] = ("traveler_id",),
-                    r: Rules = Rules()) -> DataFrame:
+                    generated_at: Column | None = None, r: Rules = Rules()) -> DataFrame:
     """The full Markdown document per key."""
-    return with_tables(summary).select(*keys, markdown_column(r).alias("markdown"))
+    return with_tables(summary).select(*keys, markdown_column(generated_at, r).alias("markdown"))
+
+
+def _written(name: str) -> Column:
+    return F.coalesce(F.col(name).cast("string"), F.lit("n/a"))
+
+
+def _warnings(r: Rules) -> Column:
+    """What the summary should warn of, as a list."""
+    def line(condition: Column, pattern: str, name: str) -> Column:
+        return F.when(condition, F.format_string(pattern, F.col(name).cast("string")))
+
+    found = F.array_compact(F.array(
+        line(F.col("is_fragmented"), "- Trips are spread over many airlines; the largest has %s%%.", "top_airline_share_pct"),
+        line(F.col("last_minute_pct") > r.last_minute_flag_pct, "- %s%% of bookings are last-minute.", "last_minute_pct"),
+        line(F.col("missing_credit_pct") > r.major_leakage_pct, "- %s%% of flights lack loyalty credit.", "missing_credit_pct")))
+    return F.when(F.size(found) > 0, F.array_join(found, "\n")).otherwise(F.lit("- No major issues found."))
+
+
+def _next_steps() -> Column:
+    """The advice of the traveler's own insights, the ones with a rule behind them, each with what it is worth."""
+    own = F.filter("insights", lambda i: i["rule"] != "filler")
+    steps = F.transform(own, lambda i, at: F.format_string("%d. %s %s", at + 1, i["recommendation"], i["impact"]))
+    return F.when(F.size(own) > 0, F.array_join(steps, "\n")).otherwise(F.lit("Nothing to change for now."))
+
+
+def _claims() -> Column:
+    """Booking references whose credit is missing, as far as the ledger tells."""
+    listed = F.coalesce("missing_pnrs", F.array().cast("array<string>"))
+    more = F.col("missing_credits") - F.size(listed)
+    rest = F.when(more > 0, F.format_string("\n- and %s more", thousands(more))).otherwise(F.lit(""))
+    return (F.when(~F.col("loyalty_data_available"), F.lit("Upload a loyalty ledger to see which bookings lack credit."))
+            .when(F.size(listed) > 0, F.concat(F.lit("- "), F.array_join(listed, "\n- "), rest))
+            .when(F.col("missing_credits") > 0, F.format_string(
+                "%s flights lack credit; without booking references in both files they can't be named.",
+                thousands(F.col("missing_credits"))))
+            .otherwise(F.lit("No credit is missing.")))
 
 
-def markdown_column(r: Rules = Rules()) -> Column:
+def markdown_column(generated_at: Column | None = None, r: Rules = Rules()) -> Column:
     """The Markdown document of a summary row that carries its tables."""
-    flags = F.array_compact(F.array(
-        F.when(F.col("is_fragmented"), F.format_string(
-            "- Airline spend is fragmented: the top carrier holds %s%% of flights.",
-            F.col("top_airline_share_pct").cast("string"))),
-        F.when(F.col("last_minute_pct") > r.last_minute_flag_pct, F.format_string(
-            "- %s%% of bookings are last-minute.", F.col("last_minute_pct").cast("string"))),
-        F.when(F.col("missing_credit_pct") > r.major_leakage_pct, F.format_string(
-            "- %s%% of flights lack loyalty credit.", F.col("missing_credit_pct").cast("string"))),
-    ))
-    flags_text = F.when(F.size(flags) > 0, F.array_join(flags, "\n")).otherwise(
-        F.lit("- No major issues found."))
-    frag_label = F.when(F.col("is_fragmented"), F.lit("Fragmented")).otherwise(F.lit("Consolidated"))
-    loyalty_label = (F.when(~F.col("loyalty_data_available"), F.lit("Not available"))
-                     .when(F.col("missing_credit_pct") > r.major_leakage_pct, F.lit("Significant"))
-                     .when(F.col("missing_credit_pct") > 0, F.lit("Minor"))
-                     .otherwise(F.lit("Fully credited")))
-
-    def v(c):
-        return F.coalesce(F.col(c).cast("string"), F.lit("n/a"))
-
-    doc = F.concat_ws(
+    v = _written
+    fragmented = F.when(F.col("is_fragmented"), F.lit("Fragmented")).otherwise(F.lit("Consolidated"))
+    missing = F.col("missing_credit_pct")
+    crediting = (F.when(~F.col("loyalty_data_available"), F.lit("Not available"))
+                 .when(missing > r.major_leakage_pct, F.lit("Significant"))
+                 .when(missing > 0, F.lit("Minor")).otherwise(F.lit("Fully credited")))
+    more_files = F.when(F.col("source_files") > 1, F.format_string(" and %s more", thousands(F.col("source_files") - 1)))
+    overview = {"Flights": thousands(F.col("total_flights")), "Airlines": thousands(F.col("unique_airlines")),
+                "Routes": thousands(F.col("unique_routes")), "Period": v("date_range"),
+                "Average booking gap (days)": v("avg_booking_gap_days"), "Top airline": v("top_airline"),
+                "Top route": v("most_frequent_route")}
+    return F.concat_ws(
         "\n\n",
         F.lit("# Travel Diagnostics Report"),
-        F.format_string("_Period: %s · Flights analysed: %s · Version %s_",
-                        v("date_range"), thousands(F.col("total_flights")), F.lit(r.report_version)),
+        F.format_string("_Made on %s from %s · Period: %s · Flights analysed: %s · Version %s_",
+                        F.substring(generated_stamp(generated_at), 1, 10),
+                        F.concat(v("source_file"), F.coalesce(more_files, F.lit(""))), v("date_range"),
+                        thousands(F.col("total_flights")), F.lit(r.report_version)),
         F.lit("## Executive Summary"),
-        flags_text,
+        _warnings(r),
         F.format_string("Estimated recoverable value: ₹%s", thousands(recoverable_value_column(r))),
         F.lit("## Overview"),
-        F.format_string(
-            "| Metric | Value |\n|---|---|\n| Flights | %s |\n| Airlines | %s |\n| Routes | %s |\n"
-            "| Period | %s |\n| Average booking gap (days) | %s |\n| Top airline | %s |\n"
-            "| Top route | %s |",
-            thousands(F.col("total_flights")), thousands(F.col("unique_airlines")),
-            thousands(F.col("unique_routes")), v("date_range"), v("avg_booking_gap_days"),
-            v("top_airline"), v("most_frequent_route")),
-        F.format_string("## Airline Concentration — %s", frag_label),
+        F.concat(F.lit("| Metric | Value |\n|---|---|"),
+                 *[F.format_string(f"\n| {name} | %s |", value) for name, value in overview.items()]),
+        F.format_string("## Airline Concentration — %s", fragmented),
         F.col("airline_table"),
         F.lit("## Booking Behaviour"),
-        F.format_string("Average gap %s days, median %s days; last-minute %s%%, early %s%%.",
-                        v("avg_booking_gap_days"), v("median_booking_gap_days"),
-                        v("last_minute_pct"), v("early_booking_pct")),
+        F.format_string("Average gap %s days, median %s days. Last-minute bookings: %s (%s%%). Early bookings: %s (%s%%).",
+                        v("avg_booking_gap_days"), v("median_booking_gap_days"), thousands(F.col("last_minute_count")),
+                        v("last_minute_pct"), thousands(F.col("early_booking_count")), v("early_booking_pct")),
         F.col("booking_table"),
         F.lit("## Routes"),
         F.col("route_table"),
-        F.format_string("## Loyalty Crediting — %s", loyalty_label),
+        F.format_string("## Loyalty Crediting — %s", crediting),
         F.format_string("Credited flights: %s · Missing credits: %s (%s%%) · Miles lost: %s (₹%s)",
                         thousands(F.col("credited_flights")), thousands(F.col("missing_credits")),
                         v("missing_credit_pct"), thousands(F.col("estimated_miles_lost")),
                         thousands(F.col("estimated_inr_value"))),
-        F.lit("## Strategy\n\n| Lever | Action |\n|---|---|\n| Carrier | Concentrate flights on one "
-              "primary airline |\n| Timing | Book at least 7 days ahead |\n| Routes | Negotiate "
-              "fares on recurring routes |\n| Loyalty | Claim every missing credit |\n| Data | Upload "
-              "complete histories each quarter |"),
-        F.lit("## Action Plan\n\n1. Pick a primary airline.\n2. Set an advance-booking policy.\n"
-              "3. File retro-claims for missing miles.\n4. Negotiate route deals.\n"
-              "5. Review this report every quarter."),
+        F.when(~F.col("loyalty_data_available"), F.format_string("_%s_", "note")),
+        F.lit("## Next Steps"),
+        _next_steps(),
+        F.lit("## Credits to Claim"),
+        _claims(),
         F.lit("## Insights"),
         F.col("insight_blocks"),
     )
-    return doc
 
 
 # ---------------------------------------------------------------- portfolio views

@@ -191,7 +191,7 @@ class TravelDiagnostics:
         of shared subplans instead of re-deriving summaries per output."""
         k = self.keys
         maps = report.distribution_maps(self.airlines, self.routes, self.top_routes,
-                                        self.missing_sample, k)
+                                        self.missing_sample, k, self.rules)
         pieces = [
             airline.per_key(self.airlines, k),
             self.gap_metrics,
@@ -252,7 +252,11 @@ class TravelDiagnostics:
 
     @cached_property
     def markdown_reports(self) -> DataFrame:
-        return report.markdown_report(self.summary, self.keys, self.rules)
+        return report.markdown_report(self.summary, self.keys, self.generated_at, self.rules)
+
+    @cached_property
+    def distributions(self) -> DataFrame:
+        return report.distribution_chunks(self.airlines, self.routes, self.keys, self.rules)
 
     @cached_property
     def kpis(self) -> DataFrame:
@@ -266,7 +270,7 @@ class TravelDiagnostics:
         out = report.with_tables(self.summary).select(
             *k, *report.kpi_columns(self.rules),
             report.report_record(self.generated_at, self.rules).alias("report"),
-            report.markdown_column(self.rules).alias("markdown"),
+            report.markdown_column(self.generated_at, self.rules).alias("markdown"),
             F.size("insights").alias("insight_count"))
         return out.withColumn("report_json", report.report_json(F.col("report")))
 
@@ -281,7 +285,7 @@ class TravelDiagnostics:
             "missing_credits", "missing_credit_pct", "estimated_inr_value",
             report.recoverable_value_column(self.rules).cast("double").alias("recoverable_value"),
             report.report_json(report.report_record(self.generated_at, self.rules)).alias("report_json"),
-            report.markdown_column(self.rules).alias("report_markdown"))
+            report.markdown_column(self.generated_at, self.rules).alias("report_markdown"))
 
     # ------------------------------------------------------------ questions
     @cached_property

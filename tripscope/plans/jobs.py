@@ -13,9 +13,11 @@ from tripscope.operators import (
     airline,
     booking,
     cleaning,
+    fares,
     headers,
     ingest,
     insights,
+    ledgers,
     loyalty,
     questions,
     report,
@@ -78,6 +80,12 @@ def coerce_values(spark: SparkSession, root: str) -> DataFrame:
         "upload_id", "row_idx", "airline", "booking_date", "travel_date", "amount")
 
 
+def infer_date_order(spark: SparkSession, root: str) -> DataFrame:
+    """Both dates of every loaded row, in the day or month order that its file shows."""
+    d = single(spark, root)
+    return ingest.infer_date_order(d.t.flights, d.status)
+
+
 def drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
     return ingest.drop_incomplete(single(spark, root).coerced)
 
@@ -280,6 +288,28 @@ def primary_airline_target(spark: SparkSession, root: str) -> DataFrame:
     return actions.primary_airline_target(diagnostics(spark, root).trips)
 
 
+def trace_credits(spark: SparkSession, root: str) -> DataFrame:
+    d = diagnostics(spark, root)
+    return ledgers.trace_credits(d.ledger, d.trips)
+
+
+def program_progress(spark: SparkSession, root: str) -> DataFrame:
+    d = diagnostics(spark, root)
+    return ledgers.program_progress(d.ledger, d.trips)
+
+
+def last_minute_premium(spark: SparkSession, root: str) -> DataFrame:
+    return fares.last_minute_premium(diagnostics(spark, root).trips)
+
+
+def hub_routing(spark: SparkSession, root: str) -> DataFrame:
+    return fares.hub_routing(diagnostics(spark, root).trips)
+
+
+def booking_reminders(spark: SparkSession, root: str) -> DataFrame:
+    return fares.booking_reminders(diagnostics(spark, root).trips)
+
+
 # ---------------------------------------------------------------- insights
 
 def airline_insights(spark: SparkSession, root: str) -> DataFrame:
@@ -354,6 +384,11 @@ def json_report(spark: SparkSession, root: str) -> DataFrame:
     return diagnostics(spark, root).json_reports
 
 
+def report_distributions(spark: SparkSession, root: str) -> DataFrame:
+    """Every airline and route of each traveler, in numbered chunks beside the reports."""
+    return diagnostics(spark, root).distributions
+
+
 def markdown_tables(spark: SparkSession, root: str) -> DataFrame:
     return report.markdown_tables(diagnostics(spark, root).summary)
 
@@ -372,8 +407,19 @@ def travel_diagnostics_by_upload(spark: SparkSession, root: str) -> DataFrame:
 
 
 def travel_diagnostics_from_files(files: UploadedFiles) -> DataFrame:
-    """One report per readable file of a folder of uploads."""
-    return TravelDiagnostics(files, UPLOAD).file_reports
+    """One report per readable file of a folder of uploads.
+
+    Writes the reports as a table, as JSON and as Markdown, and a table of the
+    rejected files with the reason, each in place of the last run's."""
+    d, job = TravelDiagnostics(files, UPLOAD), "reports_from_files"
+    rejected = d.status.where("status <> 'ok'").select("upload_id", "traveler_id", "source_file", "status")
+    sinks.replace_table(rejected.join(files.errors, "upload_id", "left"), job, "errors")
+    reports = sinks.replace_table(d.file_reports, job, "reports")
+    spark = reports.sparkSession
+    sinks.write_json_reports(reports, sinks.output_dir(spark, f"{job}/json"), ["upload_id"])
+    sinks.write_markdown_reports(reports.withColumnRenamed("report_markdown", "markdown"),
+                                 sinks.output_dir(spark, f"{job}/markdown"), ["upload_id"])
+    return reports
 
 
 # ---------------------------------------------------------------- questions
@@ -395,9 +441,11 @@ def answer_questions(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- sinks
 
 def write_json_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Writes every traveler's JSON report and reads the documents back."""
-    path = sinks.output_dir(spark, "json_reports")
-    sinks.write_json_reports(diagnostics(spark, root).json_reports, path)
+    """Writes every traveler's JSON report, and the whole distributions beside them; reads the documents back."""
+    path = sinks.output_dir(spark, "json_reports/documents")
+    d = diagnostics(spark, root)
+    sinks.write_json_reports(d.json_reports, path)
+    sinks.replace_table(d.distributions, "json_reports", "distributions")
     return spark.read.json(path).select("traveler_id", "meta.*", "airline_analysis.top_airline",
                                         "loyalty_leakage.missing_credit_pct")
 

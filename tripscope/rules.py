@@ -160,6 +160,7 @@ class Rules:
     last_minute_recoverable_inr: float = 30000.0
     min_insights: int = 5
     top_routes: int = 10
+    listed_items: int = 1000               # airlines and routes that one report record lists
     missing_pnr_sample: int = 20
     chart_items: int = 8
     chart_label_chars: int = 24

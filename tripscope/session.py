@@ -25,14 +25,6 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def freeze(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage,
-    so later branches read one fixed result; unchanged when no folder is set."""
-    if checkpoint_dir(df.sparkSession) is None:
-        return df
-    return df.checkpoint(eager=True)
-
-
 def stage(df: DataFrame) -> DataFrame:
     """Cut the plan at a shared intermediate.
 

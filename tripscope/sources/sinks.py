@@ -6,7 +6,6 @@ rewrites the same documents instead of appending copies.
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,16 +14,16 @@ from pyspark.sql import functions as F
 from tripscope.session import checkpoint_dir
 
 OUTPUT_DIR_KEY = "spark.tripscope.output.dir"
+END_OF_DOCUMENT = "\n\x1e\n"
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
-    """Folder for a job's documents: ``spark.tripscope.output.dir`` if set,
-    else a folder under the shared checkpoint folder, else (local runs only)
-    a fresh temporary folder."""
+    """Folder for a job's documents, the same in each run: ``spark.tripscope.output.dir`` if
+    set, else a folder under the shared checkpoint folder, else under the warehouse."""
     base = spark.conf.get(OUTPUT_DIR_KEY, None)
     if base is None:
-        shared = checkpoint_dir(spark)
-        base = f"{shared.rstrip('/')}/tripscope-output" if shared else tempfile.mkdtemp(prefix="tripscope-")
+        shared = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+        base = f"{shared.rstrip('/')}/tripscope-output"
     return f"{base.rstrip('/')}/{name}"
 
 
@@ -48,17 +47,20 @@ def write_json_reports(reports: DataFrame, path: str, keys: Sequence[str] = ("tr
 
 
 def write_markdown_reports(reports: DataFrame, path: str, keys: Sequence[str] = ("traveler_id",)) -> str:
-    """One UTF-8 Markdown document per key: ``<path>/<key>=<value>/part-*.txt``.
-
-    Rows are hash-partitioned by key first so each key's folder holds exactly
-    one file."""
-    keys = list(keys)
-    (reports.select(*keys, F.col("markdown").alias("value"))
-     .repartition(*keys)
-     .write.mode("overwrite").partitionBy(*keys).option("lineSep", "\n").text(path))
+    """UTF-8 text files that hold many Markdown documents each, in the order of their keys.
+
+    A document begins with a comment that names its keys and ends at
+    ``END_OF_DOCUMENT``. The number of files follows the size of the documents.
+    """
+    own = F.to_json(F.struct(*keys), {"ignoreNullFields": "false"})
+    text = F.concat(F.lit("<!-- "), own, F.lit(" -->\n"), F.translate("markdown", "\x1e", ""))
+    (reports.select(*keys, text.alias("value")).repartitionByRange(*keys).sortWithinPartitions(*keys).select("value")
+     .write.mode("overwrite").text(path, lineSep=END_OF_DOCUMENT))
     return path
 
 
-def read_markdown_reports(spark: SparkSession, path: str) -> DataFrame:
-    """Documents written by :func:`write_markdown_reports`, one row per file."""
-    return spark.read.text(path, wholetext=True).withColumnRenamed("value", "markdown")
+def read_markdown_reports(spark: SparkSession, path: str, keys: str = "traveler_id long") -> DataFrame:
+    """The keys and text of each document written by :func:`write_markdown_reports`."""
+    head, text = F.substring_index("value", "\n", 1), F.expr("substring(value, instr(value, '\\n') + 1)")
+    own = F.from_json(F.regexp_extract(head, "^<!-- (.*) -->$", 1), keys)
+    return spark.read.text(path, lineSep=END_OF_DOCUMENT).select(own.alias("own"), text.alias("markdown")).select("own.*", "markdown")
