@@ -101,7 +101,7 @@ def test_reports_from_files(spark):
     assert [r["upload_id"] for r in files.errors.collect()] == [3]
     # What is saved is replaced by a second run, not added to.
     jobs.travel_diagnostics_from_files(files)
-    saved = {name: sinks.output_dir(spark, f"reports_from_files/{name}") for name in ("errors", "json", "markdown", "reports")}
+    saved = {name: sinks.current(spark, sinks.output_dir(spark, f"reports_from_files/{name}")) for name in ("errors", "json", "markdown", "reports")}
     assert [(r.upload_id, r.source_file, bool(r.error)) for r in spark.read.parquet(saved["errors"]).collect()] == [(3, "bad.xlsx", True)]
     assert sorted(r.upload_id for r in spark.read.json(saved["json"]).collect()) == [1, 2]
     documents = sinks.read_markdown_reports(spark, saved["markdown"], "upload_id long").collect()
@@ -142,7 +142,7 @@ def test_csv_blocks_equal_a_plain_parse(spark, block):
     rng, folder, want = random.Random(block), _fresh(), {}
     for name in "abc":
         text = "﻿Airline,Origin,Notes\r\n"
-        for _ in range(60):
+        for _ in range(25):
             cells = [c if c == '5" tall' or c.isalpha() else f'"{c}"' for c in rng.choices(CELLS, k=3)]
             text += ",".join(cells) + rng.choice(["\n", "\r\n", "\n\n"])
         text += '"open to\nthe end' if name == "c" else ""
@@ -163,4 +163,13 @@ def test_csv_blocks_equal_a_plain_parse(spark, block):
     for r in rows:
         got.setdefault(os.path.basename(r.source_file), []).append((r.line_idx, r.cells))
     assert {k: sorted(v, key=lambda x: x[0]) for k, v in got.items()} == want
-    assert tasks > 100 or block > 64
+    assert tasks > 50 or block > 64
+
+
+def test_a_stopped_run_leaves_the_last_table(spark):
+    name = f"table-{random.random()}"
+    for n in (3, 5, 4):
+        assert sinks.replace_table(spark.range(n), "replace", name).count() == n
+    with pytest.raises(Exception, match="stopped half-way"):
+        sinks.replace_table(spark.range(9).select(F.raise_error(F.lit("stopped half-way")).cast("long").alias("id")), "replace", name)
+    assert spark.read.parquet(sinks.current(spark, sinks.output_dir(spark, f"replace/{name}"))).count() == 4

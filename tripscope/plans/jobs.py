@@ -25,7 +25,8 @@ from tripscope.operators import (
     sheets,
 )
 from tripscope.plans.diagnostics import UPLOAD, TravelDiagnostics
-from tripscope.sources import sinks
+from tripscope.session import stage
+from tripscope.sources import sinks, workbooks
 from tripscope.sources.tables import TravelTables
 from tripscope.sources.uploaded_files import UploadedFiles
 
@@ -54,6 +55,13 @@ def load_travel_files(spark: SparkSession, root: str) -> DataFrame:
     return status
 
 
+def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per sheet of every workbook in ``folder``; those that can't be decoded go to an error table."""
+    rows = stage(workbooks.scan_workbooks(spark, folder))
+    sinks.replace_table(rows.where("error is not null").select("source_file", "error"), "scan_workbooks", "errors")
+    return rows.where("error is null").drop("error")
+
+
 def resolve_sheets(spark: SparkSession, root: str) -> DataFrame:
     t = TravelTables(spark, root)
     return sheets.resolve_sheets(t.uploads, t.upload_sheets, t.credits)
@@ -416,9 +424,9 @@ def travel_diagnostics_from_files(files: UploadedFiles) -> DataFrame:
     sinks.replace_table(rejected.join(files.errors, "upload_id", "left"), job, "errors")
     reports = sinks.replace_table(d.file_reports, job, "reports")
     spark = reports.sparkSession
-    sinks.write_json_reports(reports, sinks.output_dir(spark, f"{job}/json"), ["upload_id"])
-    sinks.write_markdown_reports(reports.withColumnRenamed("report_markdown", "markdown"),
-                                 sinks.output_dir(spark, f"{job}/markdown"), ["upload_id"])
+    documents = reports.withColumnRenamed("report_markdown", "markdown")
+    for kind, write in (("json", sinks.write_json_reports), ("markdown", sinks.write_markdown_reports)):
+        sinks.replace(spark, sinks.output_dir(spark, f"{job}/{kind}"), lambda path, write=write: write(documents, path, ["upload_id"]))
     return reports
 
 
@@ -442,9 +450,9 @@ def answer_questions(spark: SparkSession, root: str) -> DataFrame:
 
 def write_json_reports(spark: SparkSession, root: str) -> DataFrame:
     """Writes every traveler's JSON report, and the whole distributions beside them; reads the documents back."""
-    path = sinks.output_dir(spark, "json_reports/documents")
     d = diagnostics(spark, root)
-    sinks.write_json_reports(d.json_reports, path)
+    path = sinks.replace(spark, sinks.output_dir(spark, "json_reports/documents"),
+                         lambda folder: sinks.write_json_reports(d.json_reports, folder))
     sinks.replace_table(d.distributions, "json_reports", "distributions")
     return spark.read.json(path).select("traveler_id", "meta.*", "airline_analysis.top_airline",
                                         "loyalty_leakage.missing_credit_pct")
@@ -452,7 +460,8 @@ def write_json_reports(spark: SparkSession, root: str) -> DataFrame:
 
 def write_markdown_reports(spark: SparkSession, root: str) -> DataFrame:
     """Writes every traveler's Markdown report and reads the documents back."""
-    path = sinks.output_dir(spark, "markdown_reports")
-    sinks.write_markdown_reports(diagnostics(spark, root).markdown_reports, path)
+    reports = diagnostics(spark, root).markdown_reports
+    path = sinks.replace(spark, sinks.output_dir(spark, "markdown_reports"),
+                         lambda folder: sinks.write_markdown_reports(reports, folder))
     return sinks.read_markdown_reports(spark, path).select(
         "traveler_id", F.length("markdown").alias("chars"), "markdown")

@@ -1,17 +1,17 @@
 """Report sinks: JSON documents and Markdown documents, one per key.
 
-Writers always replace their target (``mode("overwrite")``): re-running a job
-rewrites the same documents instead of appending copies.
+Re-running a job replaces what it wrote before instead of adding to it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.session import checkpoint_dir
+from tripscope.streaming import versions
 
 OUTPUT_DIR_KEY = "spark.tripscope.output.dir"
 END_OF_DOCUMENT = "\n\x1e\n"
@@ -27,12 +27,30 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}"
 
 
+def replace(spark: SparkSession, path: str, write: Callable[[str], object]) -> str:
+    """Lets ``write`` fill a folder, which then is what ``path`` holds; returns the folder.
+
+    Two folders below ``path`` take turns, and a marker names the one that
+    counts. A run that stops half-way leaves the last result as it was.
+    """
+    done = versions.committed(spark, path)
+    number = done[-1] + 1 if done else 0
+    folder = versions.version_path(path, number % 2)
+    write(folder)
+    versions.commit(spark, path, number, {})
+    return folder
+
+
+def current(spark: SparkSession, path: str) -> str:
+    """The folder that the last complete :func:`replace` of ``path`` filled."""
+    return versions.version_path(path, versions.committed(spark, path)[-1] % 2)
+
+
 def replace_table(df: DataFrame, job: str, name: str) -> DataFrame:
     """Writes a job's table to its output folder, replacing the last run's, and reads it back."""
     spark = df.sparkSession
-    path = output_dir(spark, f"{job}/{name}")
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    folder = replace(spark, output_dir(spark, f"{job}/{name}"), df.write.mode("overwrite").parquet)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def write_json_reports(reports: DataFrame, path: str, keys: Sequence[str] = ("traveler_id",)) -> str:
