@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from tripscope.rules import NULL_TOKENS
 
-# Unicode white space as Python's str.strip sees it: the White_Space property
-# plus the four ASCII information separators.
-_WS = r"[\s\x{1c}-\x{1f}]"
-_OUTER_WS = rf"(?U)^{_WS}+|{_WS}+$"
+#: Unicode white space: tabs, line ends and the four ASCII information separators, then spaces and separators.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200b)))
+               + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def strip_ws(c: Column) -> Column:
     """Remove Unicode white space (tabs and no-break spaces included) at both ends."""
-    return F.regexp_replace(c, _OUTER_WS, "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def is_null_token(c: Column) -> Column:

@@ -25,7 +25,7 @@ from tripscope.operators import (
     sheets,
 )
 from tripscope.plans.diagnostics import UPLOAD, TravelDiagnostics
-from tripscope.session import stage
+from tripscope.session import keep_methods_small, stage
 from tripscope.sources import sinks, workbooks
 from tripscope.sources.tables import TravelTables
 from tripscope.sources.uploaded_files import UploadedFiles
@@ -38,6 +38,7 @@ def diagnostics(spark: SparkSession, root: str, keys=("traveler_id",), staged: b
     ``staged`` materialises the shared intermediates (load status, cleaned
     trips, ledger) once; jobs whose plan reads each of them only once or twice
     skip that and run as a single plan."""
+    keep_methods_small(spark)
     return TravelDiagnostics(TravelTables(spark, root), keys, staged=staged)
 
 
@@ -419,6 +420,7 @@ def travel_diagnostics_from_files(files: UploadedFiles) -> DataFrame:
 
     Writes the reports as a table, as JSON and as Markdown, and a table of the
     rejected files with the reason, each in place of the last run's."""
+    keep_methods_small(files.spark)
     d, job = TravelDiagnostics(files, UPLOAD), "reports_from_files"
     rejected = d.status.where("status <> 'ok'").select("upload_id", "traveler_id", "source_file", "status")
     sinks.replace_table(rejected.join(files.errors, "upload_id", "left"), job, "errors")

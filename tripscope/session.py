@@ -1,4 +1,4 @@
-"""Session-level helpers: where lineage may be cut."""
+"""Session-level helpers: where lineage may be cut, and how code is generated."""
 
 from __future__ import annotations
 
@@ -25,6 +25,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def keep_methods_small(spark: SparkSession) -> None:
+    """Lets stages whose generated method would be huge run as several small ones.
+
+    The JVM doesn't compile methods above 8,000 bytes, and cleaning a row's ten
+    cells takes more. A limit that the session sets itself stays."""
+    key = "spark.sql.codegen.hugeMethodLimit"
+    if spark.conf.get(key) == "65535":  # Spark's own default
+        spark.conf.set(key, 8000)
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Cut the plan at a shared intermediate.
 
