@@ -78,3 +78,11 @@ def test_places_with_many_texts_keep_the_frequent_ones():
         wrapper = align(wrapper, read_page(f"<p>{'Always' if i % 4 else i}</p>")[0])
     assert template_texts(wrapper, 9001) == ["Always"]
     assert all(len(t.texts) <= 2000 for t in wrapper)
+
+
+def test_subheadings_that_articles_share_stay(spark):
+    rows = [(i, f"http://h.example/{i}", f"<article><h1>Story {i}</h1><h2>Summary</h2><p>It was {i}.</p><p>Sign up today!</p>"
+             f"<h2>Details</h2><table><tr><th>Year</th></tr><tr><td>{1900 + i}</td></tr></table><h3>More</h3></article>") for i in range(4)]
+    got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text.split("\n\n") for r in got} == {
+        i: [f"Story {i}", "Summary", f"It was {i}.", "Details", "Year", f"{1900 + i}"] for i in range(4)}

@@ -24,6 +24,8 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 OPAQUE = frozenset("script style textarea title xmp".split())
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody tfoot thead tr ul""".split())
+#: Elements that say what follows them; table rows do where they hold the column names.
+HEADINGS = frozenset("caption dt figcaption h1 h2 h3 h4 h5 h6 legend tr".split())
 ASIDE = frozenset("""aside button dialog footer head iframe menu nav noscript object select svg template""".split())
 #: Words in a class, id or role that mark an element as not being part of the article, unless it holds most of the text.
 ASIDE_NAME = re.compile(r"""(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|alert|banner|breadcrumbs?|comments?|consent
@@ -50,6 +52,7 @@ class Block:
     pieces: frozenset[str]
     article: bool
     doubts: tuple[int, ...]
+    heading: bool
 
 
 @dataclass
@@ -107,7 +110,8 @@ def read_page(html: str) -> tuple[list[Token], list[Block]]:
         parts = [text_name(p) for p in pieces]
         pieces.clear()
         if text:
-            blocks.append(Block(text, frozenset(filter(None, parts)), *(stack[-1][2:] if stack else (False, ()))))
+            blocks.append(Block(text, frozenset(filter(None, parts)), *(stack[-1][2:] if stack else (False, ())),
+                                bool(stack) and stack[-1][0] in HEADINGS))
 
     def add_text(raw: str) -> None:
         if raw and not (stack and stack[-1][1]):
@@ -214,6 +218,19 @@ def without_side_matter(blocks: list[Block]) -> list[Block]:
     return [b for b in blocks if all(2 * held[d] > total for d in b.doubts)]
 
 
+def without_template(blocks: list[Block], template: frozenset[str]) -> list[Block]:
+    """The blocks that aren't only template text, and an article's headings that stand before one of these.
+
+    Articles of one host often share subheadings, which are no template of the page."""
+    kept: list[Block] = []
+    for i in range(len(blocks) - 1, -1, -1):
+        block, following = blocks[i], blocks[i + 1] if i + 1 < len(blocks) else None
+        heads = block.heading and block.article and bool(kept) and kept[-1] is following
+        if heads or not block.pieces <= template:
+            kept.append(block)
+    return kept[::-1]
+
+
 def main_text(html: str, template: frozenset[str] = frozenset()) -> str:
     """The blocks of the marked article, or of the whole page if it marks none, but the host's template texts.
 
@@ -221,7 +238,7 @@ def main_text(html: str, template: frozenset[str] = frozenset()) -> str:
     """
     blocks = read_page(html)[1]
     for part in ([b for b in blocks if b.article], blocks):
-        found = without_side_matter([b for b in part if not b.pieces <= template] or part)
+        found = without_side_matter(without_template(part, template) or part)
         if found:
             return "\n\n".join(b.text for b in found)
     return ""
@@ -283,7 +300,8 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
 
     White space within a block becomes one space; blocks are joined by an empty
     line. Null and empty pages, and pages without an article, give an empty
-    text. Pages without a readable host are a host of their own. Repeated rows
+    text. Hosts with one or two pages have no template, so all their texts stay.
+    Pages without a readable host are a host of their own. Repeated rows
     are answered alike; null ids stay null. Other columns are not read.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_column), F.lit("")), r"^[\w+.-]+://([^/?#]*)", 1))
