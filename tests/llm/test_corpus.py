@@ -146,8 +146,8 @@ def test_unigram_segmentation_has_the_best_score():
 def test_contained_items(spark):
     rng = random.Random(4)
     words = [f"w{i}" for i in range(300)]
-    items = [" ".join(rng.choices(words, k=n)) for n in (4, 5, 9, 20, 40, 60)] + [None, "", "a b a b a b a b"]
-    texts = list(ODD)
+    items = [" ".join(rng.choices(words, k=n)) for n in (4, 5, 9, 20, 40, 60)] + [None, "", "a b a b a b a b", "Capital of France is", "日本の首都は東京です", "首都"]
+    texts = [*ODD, "The capital of France is Paris.", "The capital of all France is Paris.", "日本の首都は東京です。", "東京の首"]
     for item in items[:6]:
         for broken in (0, 1, 2, 6):
             parts = item.split()
@@ -156,15 +156,27 @@ def test_contained_items(spark):
             texts.append(" ".join(rng.choices(words, k=200)) + ". " + ", ".join(parts).upper() + "! " + " ".join(rng.choices(words, k=900)))
 
     def shingles(text):
-        w = [x for x in "".join(c if c.isalnum() else " " for c in (text or "").lower()).split()]
-        return {tuple(w[i:i + 5]) for i in range(len(w) - 4)}
+        w = "".join(f" {c} " if "぀" < c < "鿿" else c if c.isalnum() else " " for c in (text or "").lower()).split()
+        return {n: {tuple(w[i:i + n]) for i in range(len(w) - n + 1)} for n in range(1, 6)}, min(5, len(w))
 
-    expected = {(d, i) for d, t in enumerate(texts) for i, item in enumerate(items)
-                if (s := shingles(item)) and len(s & shingles(t)) >= 0.8 * len(s)}
+    known = [shingles(t)[0] for t in texts]
+    expected = set()
+    for i, (sets, n) in enumerate(map(shingles, items)):
+        expected |= {(d, i) for d, own in enumerate(known) if n and len(sets[n] & own[n]) >= 0.8 * len(sets[n])}
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     got = decontaminate.contained_items(documents(spark, texts), benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in got} == expected and len(got) == len(expected) > 8
     assert decontaminate.contained_items(documents(spark, []), benchmark).collect() == []
+    halves = spark.createDataFrame([(1, "one two three four five six"), (1, "five six seven eight nine ten"), (None, "one two three")],
+                                   "doc_id long, text string")
+    whole = spark.createDataFrame([(1, "one two three four five six seven eight nine ten"), (2, "four five")], "item_id long, text string")
+    assert [r.item_id for r in decontaminate.contained_items(halves.union(halves), whole).collect()] == [2]
+
+
+def test_few_training_rows_reach_the_driver(spark):
+    for rows in (0, 10, 100_000):
+        got = language_id.drawn(spark.range(rows), F.xxhash64("id"), 1000).count()
+        assert min(rows, 1000) <= got <= min(rows, 2000)
 
 
 def test_quality_separates_held_out_texts(spark):

@@ -166,6 +166,14 @@ def train(texts: list[str], languages: list[str], size: int = 8, steps: int = 50
     return model
 
 
+def drawn(rows: DataFrame, lot: Column, number: int) -> DataFrame:
+    """About 1.5 times ``number`` of the rows, those with the smallest ``lot``, which is a 64-bit hash.
+
+    Taking the first ``number`` of all rows would send as many from each task to the driver."""
+    share = 1.5 * number / max(1, rows.count())
+    return rows.where(lot <= min((1 << 63) - 1, int(share * 2 ** 64) - (1 << 63)))
+
+
 def identify_languages(documents: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text",
                        language_column: str = "lang", examples: int = 6000, excerpt: int = 1000) -> DataFrame:
     """One row per document: ``doc_id, lang_pred, score``, over its whole text.
@@ -181,8 +189,8 @@ def identify_languages(documents: DataFrame, training: Column, id_column: str =
     """
     text, lot = F.col(text_column), F.xxhash64(id_column, text_column)
     start = F.pmod(lot, F.greatest(F.length(text) - excerpt, F.lit(0)) + 1) + 1
-    chosen = (documents.where(training).where(F.col(language_column).isNotNull() & (F.length(text) > 0))
-              .select(F.substr(text, start.cast("int"), F.lit(excerpt)).alias("excerpt"), F.col(language_column).alias("language"),
+    labelled = documents.where(training).where(F.col(language_column).isNotNull() & (F.length(text) > 0))
+    chosen = (drawn(labelled, lot, examples).select(F.substr(text, start.cast("int"), F.lit(excerpt)).alias("excerpt"), F.col(language_column).alias("language"),
                       lot.alias("lot")).orderBy("lot").limit(examples).collect())
     model = train([r.excerpt for r in chosen], [r.language for r in chosen]) if chosen else None
 
