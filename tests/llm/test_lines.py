@@ -37,3 +37,9 @@ def test_remove_similar_lines(spark):
         assert got[i].n_lines == len((text or "").split("\n")) == got[i].n_removed + len(kept)
     assert removed > 50 and got[None].text == "a\na" and len(got) == len(texts) + 1
     assert remove_similar_lines(docs.where("false")).collect() == []
+
+
+def test_texts_that_share_an_id_keep_their_own_lines(spark):
+    rows = [(1, "an early line"), (5, "first\nan early line"), (5, "second\nonly here"), (5, "second\nonly here")]
+    got = remove_similar_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in got) == ["an early line", "first", "second\nonly here", "second\nonly here"]

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from tripscope.llm.storage import staged
 
 BUCKETS = 1 << 16
-PLACE = ["doc_id", "line_no"]
+#: A text is known by its id and hash, as different texts may share an id.
+TEXT = ["doc_id", "version"]
+PLACE = [*TEXT, "line_no"]
 
 
 def _texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    return documents.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    return documents.select(F.col(id_column).alias("doc_id"), F.xxhash64(text).alias("version"), text.alias("text"))
 
 
 def _words(line: str) -> Column:
@@ -64,15 +67,15 @@ def _possible_lines(sets: DataFrame, threshold: float) -> DataFrame:
     need = F.expr("a.size + b.size") * (threshold / (1 + threshold)) - 1e-9
     most = F.expr("least(a.size - a.at, b.size - b.at)")
     apart = F.expr("bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high)")
-    other = F.expr("a.token = b.token and (a.doc_id <> b.doc_id or a.line_no <> b.line_no)")
+    other = F.expr("a.token = b.token and struct(a.doc_id, a.version, a.line_no) <> struct(b.doc_id, b.version, b.line_no)")
     found = a.join(b, other & (most >= need) & (F.expr("a.size + b.size") - apart >= 2 * need), "left_semi")
     lines = found.groupBy(*PLACE).agg(F.collect_list("token").alias("shared"))
-    return staged(lines.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "shared")).alias("wanted")), "possible-lines")
+    return staged(lines.groupBy(*TEXT).agg(F.collect_list(F.struct("line_no", "shared")).alias("wanted")), "possible-lines")
 
 
 def near_duplicate_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                          threshold: float = 0.8) -> DataFrame:
-    """``doc_id, line_no`` of lines like an earlier one.
+    """``doc_id, version, line_no`` of lines like an earlier one; ``version`` is a hash of the text.
 
     Earlier means in a document with a smaller id, or further up in the same
     one. Lines are alike when the Jaccard similarity of their sets of words,
@@ -83,7 +86,7 @@ def near_duplicate_lines(documents: DataFrame, id_column: str = "doc_id", text_c
     Both joins ask whether a partner exists and never list pairs.
     """
     texts = _texts(documents, id_column, text_column).where("doc_id is not null")
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(r"line rlike '\\S'")
+    lines = texts.select(*TEXT, F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(r"line rlike '\\S'")
     ranks = _rarity(lines)
     size = F.size("tokens")
     prefix = (size - F.ceil(size * threshold - 1e-9) + 1).cast("int")
@@ -94,12 +97,12 @@ def near_duplicate_lines(documents: DataFrame, id_column: str = "doc_id", text_c
 
     wanted = _possible_lines(sets.join(first, PLACE, "left_semi"), threshold)
 
-    picked = (texts.join(wanted, "doc_id").select("doc_id", F.split("text", "\n").alias("lines"), "wanted")
-              .select("doc_id", "lines", F.inline("wanted")).select(*PLACE, "shared", F.get("lines", "line_no").alias("line")))
+    picked = (texts.join(wanted, TEXT).select(*TEXT, F.split("text", "\n").alias("lines"), "wanted")
+              .select(*TEXT, "lines", F.inline("wanted")).select(*PLACE, "shared", F.get("lines", "line_no").alias("line")))
     full = _with_tokens(picked, ranks).select(*PLACE, "tokens", F.explode("shared").alias("token"))
     a, b = full.alias("a"), full.alias("b")
     need = F.expr("size(a.tokens) + size(b.tokens)") * (threshold / (1 + threshold)) - 1e-9
-    earlier = F.expr("a.token = b.token and (b.doc_id < a.doc_id or b.doc_id = a.doc_id and b.line_no < a.line_no)")
+    earlier = F.expr("a.token = b.token and struct(b.doc_id, b.version, b.line_no) < struct(a.doc_id, a.version, a.line_no)")
     alike = (F.expr("least(size(a.tokens), size(b.tokens))") >= need) & (F.expr("size(array_intersect(a.tokens, b.tokens))") >= need)
     near = a.join(b, earlier & alike, "left_semi").select(*PLACE)
     return sets.select(*PLACE).distinct().join(first.join(near, PLACE, "left_anti"), PLACE, "left_anti")
@@ -111,14 +114,15 @@ def remove_similar_lines(documents: DataFrame, id_column: str = "doc_id", text_c
 
     The first of each kind of line stays, and so do lines without words. Null
     texts count as empty. Documents without an id stay as they are and remove
-    nothing elsewhere. Rows that repeat an id are taken for one document.
-    Other columns are not read.
+    nothing elsewhere. Different texts under one id are different documents, in
+    the order of a hash; rows that repeat id and text are taken for one. Other
+    columns are not read.
     """
     gone = near_duplicate_lines(documents, id_column, text_column, threshold)
-    listed = gone.groupBy("doc_id").agg(F.collect_list("line_no").alias("gone"))
+    listed = gone.groupBy(*TEXT).agg(F.collect_list("line_no").alias("gone"))
     texts = _texts(documents, id_column, text_column)
     # Filtered as in the search for these lines, so that Spark shuffles the texts once for both.
-    marked = texts.where("doc_id is not null").join(listed, "doc_id", "left")
+    marked = texts.where("doc_id is not null").join(listed, TEXT, "left")
     unnamed = texts.where("doc_id is null").withColumn("gone", F.lit(None).cast("array<int>"))
     kept = F.filter("lines", lambda line, i: ~F.coalesce(F.array_contains("gone", i), F.lit(False)))
     return marked.union(unnamed).withColumn("lines", F.split("text", "\n")).select(
