@@ -18,20 +18,25 @@ def _texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return documents.select(F.col(id_column).alias("doc_id"), F.xxhash64(text).alias("version"), text.alias("text"))
 
 
-def _words(line: str) -> Column:
-    """Lower-cased words; splitting at one plain character is much faster than at a pattern."""
-    return F.array_remove(F.split(F.regexp_replace(F.lower(line), r"[\t\x0B\f\r]", " "), " "), "")
+def _plain(text: Column) -> Column:
+    """Lower-cased, with each white space but line breaks as a space."""
+    return F.regexp_replace(F.lower(text), r"[\t\x0B\f\r]", " ")
 
 
-def _rarity(lines: DataFrame) -> Column:
+def _words(plain: Column) -> Column:
+    """Splitting at one plain character is much faster than at a pattern."""
+    return F.array_remove(F.split(plain, " "), "")
+
+
+def _rarity(texts: DataFrame) -> Column:
     """The rank of each bucket of word hashes by its number of words, rarest first, as one array.
 
     Its size is ``BUCKETS`` whatever the corpus holds. Words of a bucket share
     a rank, which costs some speed and no result.
     """
-    words = lines.select(F.explode(_words("line")).alias("word"))
+    words = texts.select(F.explode(_words(F.replace(_plain(F.col("text")), F.lit("\n"), F.lit(" ")))).alias("word"))
     counts = words.groupBy(F.shiftrightunsigned(F.xxhash64("word"), 48).alias("bucket")).count()
-    every = lines.sparkSession.range(BUCKETS).select(F.col("id").alias("bucket"))
+    every = texts.sparkSession.range(BUCKETS).select(F.col("id").alias("bucket"))
     filled = every.join(counts, "bucket", "left").select("bucket", F.coalesce("count", F.lit(0)).alias("count"))
     by_count = filled.agg(F.sort_array(F.collect_list(F.struct("count", "bucket"))).alias("order"))
     ranked = by_count.select(F.posexplode("order").alias("rank", "entry")).select("rank", "entry.bucket")
@@ -40,36 +45,33 @@ def _rarity(lines: DataFrame) -> Column:
 
 
 def _with_tokens(lines: DataFrame, ranks: Column) -> DataFrame:
-    """Adds ``tokens``: a line's distinct words as numbers, rarest first: the rank of the word's bucket, then its hash."""
+    """Adds ``tokens``: a plain line's distinct words as numbers, rarest first: the rank of the word's bucket, then its hash."""
     def number(mark: Column) -> Column:
         rank = F.get("ranks", F.shiftrightunsigned(mark, 48).cast("int")).cast("long")
         return F.shiftleft(rank, 47).bitwiseOR(mark.bitwiseAND(F.lit((1 << 47) - 1)))
-    marks = F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word)))
+    marks = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
     return lines.withColumns({"marks": marks, "ranks": ranks}).withColumn("tokens", F.sort_array(F.transform("marks", number)))
 
 
-def _parity(half: int) -> Column:
-    """One bit for each of 64 buckets of tokens: whether it holds an odd number of them.
+def _parity(step: str) -> Column:
+    """Whether each of 64 buckets of tokens holds an odd number of those whose ``step`` is 1, as bits.
 
     Two sets' parities differ in no more bits than the sets do in tokens.
     """
-    return F.expr(f"aggregate(tokens, 0L, (bits, t) -> if((t & 64) = {64 * half}, "
-                  "bits ^ shiftleft(1L, cast(t & 63 as int)), bits))")
-
+    return F.expr(f"aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft({step}, cast(t & 63 as int)))")
 
-def _possible_lines(sets: DataFrame, threshold: float) -> DataFrame:
-    """Per document: its lines that may have a partner, each with the rare words it may share with one.
 
-    Only this table outlives the function, so Spark may drop the large shuffle behind it.
-    """
-    index = sets.select(*PLACE, "size", "low", "high", F.posexplode("rare").alias("at", "token"))
+def _possible_lines(first: DataFrame, threshold: float) -> DataFrame:
+    """Per document: its lines that may have a partner, each with the rare words it may share with one."""
+    index = first.select("line", "size", "low", "high", F.posexplode("rare").alias("at", "token"))
     a, b = index.alias("a"), index.alias("b")
     need = F.expr("a.size + b.size") * (threshold / (1 + threshold)) - 1e-9
     most = F.expr("least(a.size - a.at, b.size - b.at)")
     apart = F.expr("bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high)")
-    other = F.expr("a.token = b.token and struct(a.doc_id, a.version, a.line_no) <> struct(b.doc_id, b.version, b.line_no)")
+    other = F.expr("a.token = b.token and a.line <> b.line")
     found = a.join(b, other & (most >= need) & (F.expr("a.size + b.size") - apart >= 2 * need), "left_semi")
-    lines = found.groupBy(*PLACE).agg(F.collect_list("token").alias("shared"))
+    shared = staged(found.groupBy("line").agg(F.collect_list("token").alias("shared")), "shared-words")
+    lines = first.select("line", *PLACE).join(shared, "line")
     return staged(lines.groupBy(*TEXT).agg(F.collect_list(F.struct("line_no", "shared")).alias("wanted")), "possible-lines")
 
 
@@ -86,26 +88,32 @@ def near_duplicate_lines(documents: DataFrame, id_column: str = "doc_id", text_c
     Both joins ask whether a partner exists and never list pairs.
     """
     texts = _texts(documents, id_column, text_column).where("doc_id is not null")
-    lines = texts.select(*TEXT, F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(r"line rlike '\\S'")
-    ranks = _rarity(lines)
+    lines = texts.select(*TEXT, F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("line_no", "line"))
+    ranks = _rarity(texts)
     size = F.size("tokens")
     prefix = (size - F.ceil(size * threshold - 1e-9) + 1).cast("int")
-    sets = staged(_with_tokens(lines, ranks).select(
-        *PLACE, F.xxhash64("tokens").alias("set"), size.alias("size"), F.slice("tokens", F.lit(1), prefix).alias("rare"),
-        _parity(0).alias("low"), _parity(1).alias("high")), "line-sets")
-    first = staged(sets.groupBy("set", "size").agg(F.min(F.struct(*PLACE)).alias("place")).select("place.*"), "first-lines")
-
-    wanted = _possible_lines(sets.join(first, PLACE, "left_semi"), threshold)
+    # Half of a hash is enough to look for partners: the sets compared later are whole.
+    rare = F.transform(F.slice("tokens", F.lit(1), prefix), lambda t: t.bitwiseAND(F.lit((1 << 31) - 1)).cast("int"))
+    sets = staged(_with_tokens(lines.where(F.trim("line") != ""), ranks).select(
+        *PLACE, F.xxhash64("tokens").alias("set"), size.alias("size"), _parity("1L").alias("all"),
+        _parity("shiftright(t, 6) & 1L").alias("high"), rare.alias("rare")), "line-sets")
+    # Equal sets agree in all but their places, so the smallest of these rows is the first line.
+    earliest = sets.groupBy("set").agg(F.min(F.struct(*PLACE, "size", "all", "high", "rare")).alias("first")).select("first.*")
+    first = staged(earliest.select(F.monotonically_increasing_id().alias("line"), *PLACE, "size",
+                                   F.col("all").bitwiseXOR(F.col("high")).alias("low"), "high", "rare"), "first-lines")
+
+    wanted = _possible_lines(first, threshold)
 
     picked = (texts.join(wanted, TEXT).select(*TEXT, F.split("text", "\n").alias("lines"), "wanted")
-              .select(*TEXT, "lines", F.inline("wanted")).select(*PLACE, "shared", F.get("lines", "line_no").alias("line")))
+              .select(*TEXT, "lines", F.inline("wanted")).select(*PLACE, "shared", _plain(F.get("lines", "line_no")).alias("line")))
     full = _with_tokens(picked, ranks).select(*PLACE, "tokens", F.explode("shared").alias("token"))
     a, b = full.alias("a"), full.alias("b")
     need = F.expr("size(a.tokens) + size(b.tokens)") * (threshold / (1 + threshold)) - 1e-9
     earlier = F.expr("a.token = b.token and struct(b.doc_id, b.version, b.line_no) < struct(a.doc_id, a.version, a.line_no)")
     alike = (F.expr("least(size(a.tokens), size(b.tokens))") >= need) & (F.expr("size(array_intersect(a.tokens, b.tokens))") >= need)
-    near = a.join(b, earlier & alike, "left_semi").select(*PLACE)
-    return sets.select(*PLACE).distinct().join(first.join(near, PLACE, "left_anti"), PLACE, "left_anti")
+    near = staged(a.join(b, earlier & alike, "left_semi").select(*PLACE).distinct(), "similar-lines")
+    kept = first.select(*PLACE).join(near, PLACE, "left_anti")
+    return staged(sets.select(*PLACE).distinct().join(kept, PLACE, "left_anti"), "repeated-lines")
 
 
 def remove_similar_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -121,7 +129,6 @@ def remove_similar_lines(documents: DataFrame, id_column: str = "doc_id", text_c
     gone = near_duplicate_lines(documents, id_column, text_column, threshold)
     listed = gone.groupBy(*TEXT).agg(F.collect_list("line_no").alias("gone"))
     texts = _texts(documents, id_column, text_column)
-    # Filtered as in the search for these lines, so that Spark shuffles the texts once for both.
     marked = texts.where("doc_id is not null").join(listed, TEXT, "left")
     unnamed = texts.where("doc_id is null").withColumn("gone", F.lit(None).cast("array<int>"))
     kept = F.filter("lines", lambda line, i: ~F.coalesce(F.array_contains("gone", i), F.lit(False)))

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -30,7 +32,15 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
     Later steps start from these files, so a lost executor costs one task and
     not the whole lineage, and the files' sizes guide the choice of joins.
+    Spark removes the shuffle files behind the table as soon as it is written,
+    so disks hold those of one step at a time.
     """
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_folder(spark, name)
+    before = spark.conf.get(CLEANUP, None)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before or "false")
+    return spark.read.schema(df.schema).parquet(path)
