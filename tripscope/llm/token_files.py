@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import re
 import uuid
 import zlib
@@ -48,15 +49,30 @@ class Encoder:
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as little-endian integers of ``width`` bytes."""
+        """The ids of each text, as little-endian integers of ``width`` bytes.
+
+        Nothing here refers to itself, so the search for reference cycles, which
+        would go through all these small objects again and again, is paused.
+        """
+        paused = gc.isenabled()
+        gc.disable()
+        try:
+            return self._encode(texts)
+        finally:
+            if paused:
+                gc.enable()
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > self.most:
             self.known = {}
         words = [_words(t) for t in texts]
         new = set().union(*words).difference(self.known)
         units = {w: UNIT.split(w) for w in new if not w[1:].isalpha()}
         single = list(new.difference(units).union(*units.values()).difference(self.known))
-        for unit, found in zip(single, self.tokenizer.encode_batch_fast(single, add_special_tokens=False), strict=True):
-            self.known[unit] = array(self.code, found.ids).tobytes()
+        for at in range(0, len(single), 256):  # few of the library's large results live at once
+            part = single[at:at + 256]
+            for unit, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
+                self.known[unit] = array(self.code, found.ids).tobytes()
         for word, parts in units.items():
             self.known[word] = b"".join(map(self.known.__getitem__, parts))
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
