@@ -41,7 +41,7 @@ class Encoder:
     holds ``most`` of them, so its size does not follow the corpus.
     """
 
-    def __init__(self, tokenizer_json: str, most: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, most: int = 2_000_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.code = {2: "H", 4: "I"}[self.width]
