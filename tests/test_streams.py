@@ -9,9 +9,9 @@ import pytest
 from fixtures import tables, ten_flights
 from pyspark.sql import functions as F
 
-from tripscope.operators import sheets
+from tripscope.operators import ingest, sheets
 from tripscope.plans.diagnostics import TravelDiagnostics
-from tripscope.streaming import ingest_stream, upsert, versions
+from tripscope.streaming import ingest_stream, summary_stream, upsert, versions
 
 
 def test_late_and_redelivered_rows(spark):
@@ -47,3 +47,9 @@ def test_merge_can_stop_before_its_commit(spark, monkeypatch):
     assert not upsert.merge_traveler_reports(spark, t, t.uploads.where("false"), folder, 1)
     assert upsert.merge_traveler_reports(spark, t, t.uploads, folder, 2)
     assert upsert.current_reports(spark, folder).collect() == first == TravelDiagnostics(t).kpis.collect()
+
+
+def test_dates_are_not_parsed_again_by_a_filter(spark):
+    rows = ingest.ingest_uploads(ingest.coerce_cells(tables(spark, ten_flights()).flights))
+    assert rows.count() == 10
+    assert "Filter" not in rows._jdf.queryExecution().optimizedPlan().toString()
