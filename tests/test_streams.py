@@ -49,6 +49,21 @@ def test_merge_can_stop_before_its_commit(spark, monkeypatch):
     assert upsert.current_reports(spark, folder).collect() == first == TravelDiagnostics(t).kpis.collect()
 
 
+def test_rows_of_a_busy_traveler_are_spread(spark):
+    stored = ingest.incomplete_reason(ingest.coerce_cells(tables(spark, ten_flights()).flights))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        rows = summary_stream.complete_rows(stored, stored.select("traveler_id").distinct())
+        parts = [r[0] for r in rows.select(F.spark_partition_id()).collect()]
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert len(parts) == 10 and len(set(parts)) > 1
+
+
 def test_dates_are_not_parsed_again_by_a_filter(spark):
     rows = ingest.ingest_uploads(ingest.coerce_cells(tables(spark, ten_flights()).flights))
     assert rows.count() == 10
