@@ -8,7 +8,10 @@ import json
 import os
 import random
 import tempfile
+import time
+import zipfile
 from datetime import datetime
+from xml.etree import ElementTree as ET
 
 import pytest
 from fixtures import TRAVEL_HEADERS, ten_flights, tables
@@ -173,3 +176,17 @@ def test_a_stopped_run_leaves_the_last_table(spark):
     with pytest.raises(Exception, match="stopped half-way"):
         sinks.replace_table(spark.range(9).select(F.raise_error(F.lit("stopped half-way")).cast("long").alias("id")), "replace", name)
     assert spark.read.parquet(sinks.current(spark, sinks.output_dir(spark, f"replace/{name}"))).count() == 4
+
+
+def test_cells_take_little_time_beside_the_parser():
+    content = workbooks.workbook_bytes([("Travel", [[f"cell {r}"] * 10 for r in range(5000)])])
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        sheet = z.read("xl/worksheets/sheet1.xml")
+
+    def seconds(work, given):
+        start = time.process_time()
+        work(given)
+        return time.process_time() - start
+
+    parsing, decoding = (min(seconds(*job) for _ in range(5)) for job in ((ET.fromstring, sheet), (workbooks.decode_workbook, content)))
+    assert decoding < 3 * parsing
