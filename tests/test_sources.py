@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gc
 import io
 import json
 import os
@@ -13,6 +14,7 @@ import zipfile
 from datetime import datetime
 from xml.etree import ElementTree as ET
 
+import pyarrow as pa
 import pytest
 from fixtures import TRAVEL_HEADERS, ten_flights, tables
 from pyspark.sql import functions as F
@@ -80,6 +82,38 @@ def test_typed_cells_become_text():
     assert rows == [(0, ["When", "Miles"]), (1, ["2024-02-29 23:59:59", "100000.0"]), (2, [None, "0.5"])]
 
 
+def test_rows_are_read_without_a_search_for_cycles():
+    """Dates recur, a row skips columns, and no number of rows makes Python look for reference cycles."""
+    day = datetime(2024, 2, 29)
+    book = workbooks.workbook_bytes([("S", [["When", "Miles", "Note"], *[[day, None, "a & b"], [None, 45351.0, None]] * 3000])])
+    given = pa.record_batch([pa.array(["1.xlsx"]), pa.array([book])], ["path", "content"])
+    looks = []
+
+    def look(phase, info):
+        looks.append(phase)
+
+    gc.collect()
+    gc.callbacks.append(look)
+    try:
+        content, = workbooks._row_batches(iter([given]))
+        seen = len(looks)
+    finally:
+        gc.callbacks.remove(look)
+    assert content.column("cells").to_pylist()[1:] == [["2024-02-29 00:00:00", None, "a & b"], [None, "45351.0"]] * 3000
+    assert seen <= 4 and gc.isenabled()
+
+
+def test_ledger_rows_are_not_stored_for_every_sheet(spark):
+    """A folder's rows are stored once as read and once as travel rows; ledger rows come from the first."""
+    folder = _fresh()
+    with open(os.path.join(folder, "1.csv"), "w", encoding="utf-8") as fh:
+        fh.writelines(",".join(row) + "\n" for row in [TRAVEL_HEADERS, *ten_flights()])
+    uploads = spark.createDataFrame([(1, 7, "trips.csv")], "upload_id long, traveler_id long, source_file string")
+    files = UploadedFiles(spark, folder, uploads, tables(spark, ten_flights()).carrier_aliases)
+    assert set(files.credits.inputFiles()) >= set(files._lines.inputFiles()) != set()
+    assert (files.credits.count(), files.flights.count()) == (10, 10)
+
+
 def test_reports_from_files(spark):
     """A CSV file and a workbook with date cells, columns reversed, give the same figures; a broken file stops neither."""
     folder = _fresh()
