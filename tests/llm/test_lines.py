@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from tripscope.llm.line_dedup import remove_similar_lines
+from pyspark.sql import functions as F
+
+from tripscope.llm.line_dedup import BUCKETS, LONG, _with_tokens, remove_similar_lines
 
 
 def test_remove_similar_lines(spark):
@@ -43,3 +45,24 @@ def test_texts_that_share_an_id_keep_their_own_lines(spark):
     rows = [(1, "an early line"), (5, "first\nan early line"), (5, "second\nonly here"), (5, "second\nonly here")]
     got = remove_similar_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(r.text for r in got) == ["an early line", "first", "second\nonly here", "second\nonly here"]
+
+
+def test_long_and_short_lines_find_each_other(spark):
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(LONG + 8)]
+    lines = []
+    for _ in range(60):
+        own = rng.sample(base, rng.randint(LONG - 10, LONG + 8))
+        lines.append(" ".join(own + [f"x{rng.randrange(10 ** 6)}" for _ in range(rng.randint(0, 25))]))
+    got = remove_similar_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    sets = [set(line.split()) for line in lines]
+    alike = {i for i, a in enumerate(sets) if any(len(a & b) >= 0.8 * len(a | b) for b in sets[:i])}
+    assert {r.doc_id for r in got if r.n_removed} == alike and 10 < len(alike) < 59
+
+
+def test_word_numbers_are_never_null(spark):
+    """Spark sorts arrays that may hold nulls as objects, which is slower."""
+    lines = spark.createDataFrame([("a b  a",)], "line string")
+    numbered = _with_tokens(lines, F.array_repeat(F.lit(0).cast("long"), BUCKETS))
+    assert not numbered.schema["tokens"].dataType.containsNull
+    assert len(numbered.first().tokens) == 2

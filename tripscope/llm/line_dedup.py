@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tripscope.llm.storage import staged
 
 BUCKETS = 1 << 16
+#: Lines of more words than this are told apart by 128 parities, others by 64.
+LONG = 80
 #: A text is known by its id and hash, as different texts may share an id.
 TEXT = ["doc_id", "version"]
 PLACE = [*TEXT, "line_no"]
@@ -20,7 +22,10 @@ def _texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 def _plain(text: Column) -> Column:
     """Lower-cased, with each white space but line breaks as a space."""
-    return F.regexp_replace(F.lower(text), r"[\t\x0B\f\r]", " ")
+    plain = F.lower(text)
+    for space in "\t\x0B\f\r":
+        plain = F.replace(plain, F.lit(space), F.lit(" "))
+    return plain
 
 
 def _words(plain: Column) -> Column:
@@ -28,11 +33,18 @@ def _words(plain: Column) -> Column:
     return F.array_remove(F.split(plain, " "), "")
 
 
+def _marks(line: Column) -> Column:
+    """A plain line's distinct words as hashes; the empty word is no word."""
+    hashes = F.transform(F.split(line, " "), lambda word: F.xxhash64(word))
+    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
+
+
 def _rarity(texts: DataFrame) -> Column:
-    """The rank of each bucket of word hashes by its number of words, rarest first, as one array.
+    """For each bucket of word hashes, the bits that turn the bucket in a hash into its rank, as one array.
 
-    Its size is ``BUCKETS`` whatever the corpus holds. Words of a bucket share
-    a rank, which costs some speed and no result.
+    Buckets rank by their number of words, rarest first. The array's size is
+    ``BUCKETS`` whatever the corpus holds. Words of a bucket share a rank,
+    which costs some speed and no result.
     """
     words = texts.select(F.explode(_words(F.replace(_plain(F.col("text")), F.lit("\n"), F.lit(" ")))).alias("word"))
     counts = words.groupBy(F.shiftrightunsigned(F.xxhash64("word"), 48).alias("bucket")).count()
@@ -40,17 +52,23 @@ def _rarity(texts: DataFrame) -> Column:
     filled = every.join(counts, "bucket", "left").select("bucket", F.coalesce("count", F.lit(0)).alias("count"))
     by_count = filled.agg(F.sort_array(F.collect_list(F.struct("count", "bucket"))).alias("order"))
     ranked = by_count.select(F.posexplode("order").alias("rank", "entry")).select("rank", "entry.bucket")
-    ranks = ranked.agg(F.transform(F.sort_array(F.collect_list(F.struct("bucket", "rank"))), lambda e: e["rank"]).alias("ranks"))
+    turn = F.shiftleft((F.col("rank") - BUCKETS // 2).cast("long").bitwiseXOR(F.col("bucket")), 48).alias("turn")
+    ranks = ranked.select("bucket", turn).agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("bucket", "turn"))), lambda e: e["turn"]).alias("ranks"))
     return staged(ranks, "word-ranks").scalar()
 
 
 def _with_tokens(lines: DataFrame, ranks: Column) -> DataFrame:
-    """Adds ``tokens``: a plain line's distinct words as numbers, rarest first: the rank of the word's bucket, then its hash."""
+    """Adds ``size`` and ``tokens``: a plain line's distinct words as numbers, rarest first: the bucket's rank, then the hash."""
     def number(mark: Column) -> Column:
-        rank = F.get("ranks", F.shiftrightunsigned(mark, 48).cast("int")).cast("long")
-        return F.shiftleft(rank, 47).bitwiseOR(mark.bitwiseAND(F.lit((1 << 47) - 1)))
-    marks = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
-    return lines.withColumns({"marks": marks, "ranks": ranks}).withColumn("tokens", F.sort_array(F.transform("marks", number)))
+        turned = mark.bitwiseXOR(F.col("ranks")[F.shiftrightunsigned(mark, 48)])
+        return F.coalesce(turned, F.lit(0).cast("long"))  # never null, which makes sorting faster
+
+    # The marks are a step of their own, and used twice, so that Spark works them out in compiled code.
+    # The ranks come after it: Spark then reads them in place and copies them into no row.
+    marked = lines.withColumn("marks", _marks(F.col("line"))).drop("line")
+    sized = marked.withColumns({"size": F.size("marks"), "ranks": ranks})
+    return sized.withColumn("tokens", F.sort_array(F.transform("marks", number))).drop("marks", "ranks")
 
 
 def _parity(step: str) -> Column:
@@ -63,11 +81,12 @@ def _parity(step: str) -> Column:
 
 def _possible_lines(first: DataFrame, threshold: float) -> DataFrame:
     """Per document: its lines that may have a partner, each with the rare words it may share with one."""
-    index = first.select("line", "size", "low", "high", F.posexplode("rare").alias("at", "token"))
+    index = first.select("line", "size", "all", "high", F.posexplode("rare").alias("at", "token"))
     a, b = index.alias("a"), index.alias("b")
     need = F.expr("a.size + b.size") * (threshold / (1 + threshold)) - 1e-9
     most = F.expr("least(a.size - a.at, b.size - b.at)")
-    apart = F.expr("bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high)")
+    finer = "bit_count(a.all ^ a.high ^ b.all ^ b.high) + bit_count(a.high ^ b.high)"
+    apart = F.expr(f"coalesce({finer}, bit_count(a.all ^ b.all))")
     other = F.expr("a.token = b.token and a.line <> b.line")
     found = a.join(b, other & (most >= need) & (F.expr("a.size + b.size") - apart >= 2 * need), "left_semi")
     shared = staged(found.groupBy("line").agg(F.collect_list("token").alias("shared")), "shared-words")
@@ -90,27 +109,26 @@ def near_duplicate_lines(documents: DataFrame, id_column: str = "doc_id", text_c
     texts = _texts(documents, id_column, text_column).where("doc_id is not null")
     lines = texts.select(*TEXT, F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("line_no", "line"))
     ranks = _rarity(texts)
-    size = F.size("tokens")
+    size = F.col("size")
     prefix = (size - F.ceil(size * threshold - 1e-9) + 1).cast("int")
     # Half of a hash is enough to look for partners: the sets compared later are whole.
     rare = F.transform(F.slice("tokens", F.lit(1), prefix), lambda t: t.bitwiseAND(F.lit((1 << 31) - 1)).cast("int"))
     sets = staged(_with_tokens(lines.where(F.trim("line") != ""), ranks).select(
-        *PLACE, F.xxhash64("tokens").alias("set"), size.alias("size"), _parity("1L").alias("all"),
-        _parity("shiftright(t, 6) & 1L").alias("high"), rare.alias("rare")), "line-sets")
+        *PLACE, F.xxhash64("tokens").alias("set"), "size", _parity("1L").alias("all"),
+        F.when(size > LONG, _parity("shiftright(t, 6) & 1L")).alias("high"), rare.alias("rare")), "line-sets")
     # Equal sets agree in all but their places, so the smallest of these rows is the first line.
     earliest = sets.groupBy("set").agg(F.min(F.struct(*PLACE, "size", "all", "high", "rare")).alias("first")).select("first.*")
-    first = staged(earliest.select(F.monotonically_increasing_id().alias("line"), *PLACE, "size",
-                                   F.col("all").bitwiseXOR(F.col("high")).alias("low"), "high", "rare"), "first-lines")
+    first = staged(earliest.select(F.monotonically_increasing_id().alias("line"), *PLACE, "size", "all", "high", "rare"), "first-lines")
 
     wanted = _possible_lines(first, threshold)
 
     picked = (texts.join(wanted, TEXT).select(*TEXT, F.split("text", "\n").alias("lines"), "wanted")
               .select(*TEXT, "lines", F.inline("wanted")).select(*PLACE, "shared", _plain(F.get("lines", "line_no")).alias("line")))
-    full = _with_tokens(picked, ranks).select(*PLACE, "tokens", F.explode("shared").alias("token"))
+    full = picked.select(*PLACE, _marks(F.col("line")).alias("marks"), "shared").select(*PLACE, "marks", F.explode("shared").alias("token"))
     a, b = full.alias("a"), full.alias("b")
-    need = F.expr("size(a.tokens) + size(b.tokens)") * (threshold / (1 + threshold)) - 1e-9
+    need = F.expr("size(a.marks) + size(b.marks)") * (threshold / (1 + threshold)) - 1e-9
     earlier = F.expr("a.token = b.token and struct(b.doc_id, b.version, b.line_no) < struct(a.doc_id, a.version, a.line_no)")
-    alike = (F.expr("least(size(a.tokens), size(b.tokens))") >= need) & (F.expr("size(array_intersect(a.tokens, b.tokens))") >= need)
+    alike = (F.expr("least(size(a.marks), size(b.marks))") >= need) & (F.expr("size(array_intersect(a.marks, b.marks))") >= need)
     near = staged(a.join(b, earlier & alike, "left_semi").select(*PLACE).distinct(), "similar-lines")
     kept = first.select(*PLACE).join(near, PLACE, "left_anti")
     return staged(sets.select(*PLACE).distinct().join(kept, PLACE, "left_anti"), "repeated-lines")
