@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 from pathlib import Path
 
@@ -123,6 +124,32 @@ def test_pieces_match_the_library_and_decode_exactly(spark):
         assert (got[i].piece_ids, got[i].text) == (library.encode(text or ""), text or "")
 
 
+def test_encoding_holds_repeated_words_once_and_no_long_texts():
+    codec = sentencepiece_codec.Codec(Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes())
+    codec.encode(["one two three"])
+    tracemalloc.start()
+    codec.encode(["one two three " * 1000] * 100)
+    repeated = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert repeated < 8_000_000  # 300,000 words, which take over 16 MB one by one
+    tracemalloc.start()
+    codec.encode([f"{i:04}" * 40 for i in range(1000)])
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept < 200_000
+
+
+def test_forgotten_words_are_encoded_again():
+    path = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=str(path))
+    rng = random.Random(5)
+    codec = sentencepiece_codec.Codec(path.read_bytes(), most=20, longest=6)
+    for _ in range(40):
+        texts = [" ".join("ab" * rng.randint(1, 5) + rng.choice("xyz") for _ in range(8)), ""]
+        assert [np.frombuffer(ids, "<i4").tolist() for ids in codec.encode(texts)] == [library.encode(t) for t in texts]
+        assert len(codec.recent) + len(codec.older) < 40
+
+
 def test_unigram_segmentation_has_the_best_score():
     from sentencepiece import sentencepiece_model_pb2 as pb
     rng = random.Random(2)

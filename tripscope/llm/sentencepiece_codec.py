@@ -10,6 +10,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
@@ -183,7 +184,7 @@ class PieceModel:
         for w in filter(None, words):
             by_length[len(w)].append(w)
         for length, group in by_length.items():
-            step = max(1, 2_000_000 // length)
+            step = max(1, 250_000 // length)
             for at in range(0, len(group), step):
                 part = group[at:at + step]
                 path = self.segment(part)
@@ -198,24 +199,48 @@ class PieceModel:
 
 
 class Codec:
-    """Texts to piece ids and back; keeps up to ``most`` words it has encoded."""
+    """Texts to piece ids and back; keeps about ``most`` words it has encoded, those used last.
 
-    def __init__(self, model: bytes, most: int = 400_000):
-        self.model, self.most, self.known = PieceModel(model), most, {}
+    Words of more than ``longest`` characters aren't kept: in scripts without
+    spaces they are whole texts.
+    """
+
+    def __init__(self, model: bytes, most: int = 300_000, longest: int = 64):
+        self.model, self.most, self.longest = PieceModel(model), most, longest
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > self.most:
-            self.known = {}
-        words = [WORD.split(" " + t if self.model.prefix and t else t) for t in texts]
-        new = set().union(*words).difference(self.known)
-        self.known |= self.model.encode_words(list(new))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        distinct: dict[str, str] = {}  # so that a repeated word takes memory once
+        words = []
+        for text in texts:
+            parts = WORD.split(" " + text if self.model.prefix and text else text)
+            words.append([*map(distinct.setdefault, parts, parts)])
+        missing = [w for w in distinct if w not in self.recent]
+        self.recent |= {w: self.older[w] for w in missing if w in self.older}
+        new = [w for w in missing if w not in self.recent]
+        self.recent |= self.model.encode_words(new)
+        found = [b"".join(map(self.recent.__getitem__, w)) for w in words]
+        for word in new:
+            if len(word) > self.longest:
+                del self.recent[word]
+        if len(self.recent) > self.most // 2:
+            self.older, self.recent = self.recent, {}
+        return found
 
     def decode(self, ids: np.ndarray) -> str:
         text = b"".join(map(self.model.raw.__getitem__, ids.tolist())).decode("utf-8", "replace")
         return text[1:] if self.model.prefix and text else text
 
 
+def _portions(batch: pa.RecordBatch, lengths: pa.Array, size: int) -> Iterator[pa.RecordBatch]:
+    """The batch in slices whose rows have lengths of about ``size`` in all, so that long texts take no more memory."""
+    ends = np.cumsum(pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    edges = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), batch.num_rows]
+    for start, end in zip(edges, edges[1:], strict=False):
+        yield batch.slice(start, end - start)
+
+
 @lru_cache(maxsize=1)
 def codec(model: bytes) -> Codec:
     return Codec(model)
@@ -234,13 +259,13 @@ def encode(documents: DataFrame, model: bytes, id_column: str = "doc_id", text_c
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(shared.value)
         for batch in batches:
-            for start in range(0, batch.num_rows, 1024):
-                part = batch.slice(start, 1024)
+            for part in _portions(batch, pc.binary_length(batch.column(1)), 2_000_000):
                 found = own.encode([t or "" for t in part.column(1).to_pylist()])
                 offsets = np.r_[0, np.cumsum([len(f) // 4 for f in found])].astype(np.int32)
                 values = pa.array(np.frombuffer(b"".join(found), "<i4"))
                 yield pa.record_batch([part.column(0), pa.ListArray.from_arrays(pa.array(offsets), values)],
                                       ["doc_id", "piece_ids"])
+        pa.default_memory_pool().release_unused()  # the worker lives on, beside those of other tasks
 
     rows = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     return rows.mapInArrow(run, "doc_id long, piece_ids array<int>")
@@ -253,9 +278,11 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(shared.value)
         for batch in batches:
-            lists = batch.column(1)
-            values, edges = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
-            texts = [own.decode(values[a:b]) for a, b in zip(edges, edges[1:], strict=False)]
-            yield pa.record_batch([batch.column(0), lists, pa.array(texts, pa.string())], ["doc_id", "piece_ids", "text"])
+            for part in _portions(batch, pc.list_value_length(batch.column(1)), 500_000):
+                lists = part.column(1)
+                values, edges = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
+                texts = [own.decode(values[a:b]) for a, b in zip(edges, edges[1:], strict=False)]
+                yield pa.record_batch([part.column(0), lists, pa.array(texts, pa.string())], ["doc_id", "piece_ids", "text"])
+        pa.default_memory_pool().release_unused()
 
     return encoded.select("doc_id", "piece_ids").mapInArrow(run, "doc_id long, piece_ids array<int>, text string")
